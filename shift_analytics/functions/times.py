@@ -34,20 +34,19 @@ def parse_movement_time(text: Column | str) -> Column:
 
     The whole text must match :data:`MOVEMENT_TIME_PATTERN` and name a real
     calendar time; anything else (other layouts, junk, impossible dates,
-    surrounding white space, null) gives null rather than an error.
+    surrounding white space, null) gives null rather than an error. Once the
+    pattern holds, the date parts sit at fixed positions and the time splits on
+    colons, so one regular-expression test per row is all the matching done.
     """
     t = _col(text)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(t, MOVEMENT_TIME_PATTERN, i)
-
-    seconds = F.when(part(6) == "", F.lit(0)).otherwise(part(6).cast("int"))
+    clock = F.split(F.substring(t, 12, 8), ":")
+    seconds = F.coalesce(F.try_element_at(clock, F.lit(3)).cast("int"), F.lit(0))
     parsed = F.try_make_timestamp_ntz(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        part(4).cast("int"),
-        part(5).cast("int"),
+        F.substring(t, 1, 4).cast("int"),
+        F.substring(t, 6, 2).cast("int"),
+        F.substring(t, 9, 2).cast("int"),
+        clock[0].cast("int"),
+        clock[1].cast("int"),
         seconds,
     )
     return F.when(t.rlike(MOVEMENT_TIME_PATTERN), parsed)

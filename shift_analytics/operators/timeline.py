@@ -62,38 +62,48 @@ def gaps_until_next(
     """One row per distinct (keys, ts) with ``gap_s``, the seconds to the next later ts.
 
     ``gap_s`` is null at each key's last time. Rows sharing a time collapse into
-    one point; ``point_aggs`` are aggregates computed over the rows of a point
-    (for example how many movements it holds). Rows with a null time are ignored.
+    one point; ``point_aggs`` are aggregates over the rows of a point (for
+    example how many movements it holds). Rows with a null time are ignored.
+
+    Plan: one exchange on (keys, slice) feeds the point aggregate and a sorted
+    window that finds each point's successor within its slice. A slice's last
+    point has no successor there; a per-slice summary row (first and last time,
+    and the last point's aggregates) is the only thing exchanged by key, and a
+    window over those few rows gives the first time of the next non-empty slice.
     """
     keys = list(keys)
-    sliced = _with_slice(rows.where(F.col(ts).isNotNull()), ts, slice_seconds)
-    # One exchange: the point aggregate and the window both run on this layout.
+    sliced = _with_slice(rows, ts, slice_seconds)
     by_slice = sliced.repartition(*keys, _SLICE)
-    aggs = list(point_aggs) or [F.count(F.lit(1)).alias("_rows")]
-    points = by_slice.groupBy(*keys, _SLICE, ts).agg(*aggs)
+    aggs = list(point_aggs)
+    # Null times are dropped after the exchange, not before it: the input then
+    # stays identical to other branches that read the same rows, so their scan
+    # and shuffle are shared rather than repeated.
+    points = (
+        by_slice.groupBy(*keys, _SLICE, ts)
+        .agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
+        .where(F.col(ts).isNotNull())
+    )
+    agg_names = [c for c in points.columns if c not in {*keys, ts, _SLICE}] if aggs else []
 
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(ts)
-    points = points.withColumn("_next", F.lead(ts).over(in_slice))
-
-    inner = points.where(F.col("_next").isNotNull()).withColumn(
-        "gap_s", seconds_between(ts, "_next")
-    )
-    # The last point of a slice continues to the first point of the next
-    # non-empty slice of the same key.
-    firsts = points.groupBy(*keys, _SLICE).agg(F.min(ts).alias("_first"))
-    next_first = firsts.withColumn(
-        "_next_first", F.lead("_first").over(Window.partitionBy(*keys).orderBy(_SLICE))
-    ).drop("_first")
-    last = (
-        points.where(F.col("_next").isNull())
-        .join(next_first, [*keys, _SLICE], "left")
-        .withColumn("gap_s", seconds_between(ts, "_next_first"))
-        .drop("_next_first")
-    )
-    out_cols = [*keys, ts, *[c for c in points.columns if c not in {*keys, ts, _SLICE, "_next"}], "gap_s"]
-    if not point_aggs:
-        out_cols.remove("_rows")
-    return inner.select(*out_cols).unionByName(last.select(*out_cols))
+    inner = (
+        points.withColumn("_next", F.lead(ts).over(in_slice))
+        .where(F.col("_next").isNotNull())
+        .select(*keys, ts, *agg_names, seconds_between(ts, "_next").alias("gap_s"))
+    )
+    summary = points.groupBy(*keys, _SLICE).agg(
+        F.min(ts).alias("_first"),
+        F.max(ts).alias("_last"),
+        *[F.max_by(c, ts).alias(c) for c in agg_names],
+    )
+    next_slice = Window.partitionBy(*keys).orderBy(_SLICE)
+    boundary = summary.select(
+        *keys,
+        F.col("_last").alias(ts),
+        *agg_names,
+        seconds_between("_last", F.lead("_first").over(next_slice)).alias("gap_s"),
+    )
+    return inner.unionByName(boundary)
 
 
 def gaps_since_previous(

@@ -114,11 +114,10 @@ def worker_gaps(
 ) -> DataFrame:
     """Every worker's gaps to the next distinct time within the batch."""
     keys = [*batch_cols, "username"]
-    return gaps_until_next(
-        rows.where(F.col("username").isNotNull()).select(*keys, "ts"),
-        keys,
-        slice_seconds=slice_seconds,
-    )
+    # Null names are kept here and dropped by the join to active workers, so
+    # this branch reads the log exactly like the aggregate branch and the two
+    # share one scan and one de-duplication exchange.
+    return gaps_until_next(rows.select(*keys, "ts"), keys, slice_seconds=slice_seconds)
 
 
 def downtime_report(

@@ -48,8 +48,11 @@ def shift_day_rows(log: DataFrame, offset_hours: int = SHIFT_DAY_OFFSET_HOURS) -
     )
 
 
+ROW_COLUMNS = ("site", "username", "movement_type", "movement_date")
+
+
 def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return daily_rows(timed_movement_log(spark, data_dir))
+    return daily_rows(timed_movement_log(spark, data_dir, ROW_COLUMNS))
 
 
 def worker_day_gaps(rows: DataFrame, batch_cols: Sequence[str] = SITE_DAY) -> DataFrame:
@@ -74,7 +77,7 @@ def daily_site_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def night_shift_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Site reports keyed by shift day, so shifts across midnight stay in one report."""
-    rows = shift_day_rows(timed_movement_log(spark, data_dir))
+    rows = shift_day_rows(timed_movement_log(spark, data_dir, ROW_COLUMNS))
     combined = batch.combined_report(rows, SHIFT_DAY)
     return combined.where(F.col("Name").isNotNull()).select(
         *SHIFT_DAY, "Name", "Figures", "KPI", "DT_Count", "DT_Sum", "Top_DTs"

@@ -35,8 +35,11 @@ FILE = ("file_name",)
 WORKER = ("file_name", "username")
 
 
+ROW_COLUMNS = ("username", "movement_type", "movement_date")
+
+
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return timed_movement_log(spark, data_dir).select(
+    return timed_movement_log(spark, data_dir, ROW_COLUMNS).select(
         "file_name", "username", "movement_type", "ts"
     )
 
@@ -51,7 +54,7 @@ def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_movement_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log once per (file_name, line_no), all eleven columns unchanged."""
-    return movement_log(spark, data_dir).select(*MOVEMENT_COLUMNS)
+    return movement_log(spark, data_dir, None).select(*MOVEMENT_COLUMNS)
 
 
 def parse_movement_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ the log with those copies undone, once per file line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,14 +31,21 @@ MOVEMENT_COLUMNS = (
 )
 
 
-def clean_movement_log(movements: DataFrame) -> DataFrame:
-    """One row per distinct (file_name, line_no), all columns unchanged.
+# Columns the reports read; the long free-text ``reference`` and the item
+# columns are left behind so they are never shuffled.
+REPORT_COLUMNS = ("site", "username", "movement_type", "movement_date", "location", "received_at")
+
+
+def clean_movement_log(movements: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per distinct (file_name, line_no), with ``columns`` (default: all).
 
-    Copies of a line are whole-row equal, so keeping any one is exact. The
-    de-duplication aggregates map-side before its shuffle, which also collapses
-    a line copied many times before it leaves its task.
+    Copies of a line are whole-row equal, so distinct rows over the line key
+    plus any other columns are exactly one row per line. A hash aggregate does
+    it, partially before its shuffle, so a line copied many times collapses
+    inside each task before anything is exchanged.
     """
-    return movements.dropDuplicates(list(LINE_KEY))
+    keep = [c for c in (columns if columns is not None else MOVEMENT_COLUMNS) if c not in LINE_KEY]
+    return movements.select(*LINE_KEY, *keep).distinct()
 
 
 def with_movement_time(log: DataFrame, ts: str = "ts") -> DataFrame:
