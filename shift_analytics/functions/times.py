@@ -29,6 +29,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def movement_time_sql(text: str) -> str:
+    """SQL text of :func:`parse_movement_time` for the column named ``text``."""
+    c = f"`{text}`"
+    clock = f"split(substring({c}, 12, 8), ':')"
+    # Backslashes are escape characters inside SQL string literals.
+    pattern = MOVEMENT_TIME_PATTERN.replace("\\", "\\\\")
+    return (
+        f"CASE WHEN {c} RLIKE '{pattern}' THEN try_make_timestamp_ntz("
+        f"CAST(substring({c}, 1, 4) AS INT), CAST(substring({c}, 6, 2) AS INT), "
+        f"CAST(substring({c}, 9, 2) AS INT), CAST({clock}[0] AS INT), CAST({clock}[1] AS INT), "
+        f"coalesce(CAST(try_element_at({clock}, 3) AS INT), 0)) END"
+    )
+
+
 def parse_movement_time(text: Column | str) -> Column:
     """Parse movement time text into a ``timestamp_ntz`` in whole seconds.
 
@@ -38,7 +52,9 @@ def parse_movement_time(text: Column | str) -> Column:
     pattern holds, the date parts sit at fixed positions and the time splits on
     colons, so one regular-expression test per row is all the matching done.
     """
-    t = _col(text)
+    if isinstance(text, str):
+        return F.expr(movement_time_sql(text))
+    t = text
     clock = F.split(F.substring(t, 12, 8), ":")
     seconds = F.coalesce(F.try_element_at(clock, F.lit(3)).cast("int"), F.lit(0))
     parsed = F.try_make_timestamp_ntz(

@@ -41,6 +41,28 @@ def counted_movements(log: DataFrame, activities: tuple[str, ...] = COUNTED_ACTI
     return log.where(F.col("movement_type").isin(list(activities)))
 
 
+def counted_sql(movement_type: str = "movement_type") -> str:
+    """SQL text of :func:`is_counted` for the column named ``movement_type``."""
+    values = ", ".join("'" + v.replace("'", "''") + "'" for v in COUNTED_ACTIVITIES)
+    return f"coalesce(`{movement_type}` IN ({values}), false)"
+
+
+def figures_aggs_sql(counted: str, hour: str, movement_type: str = "movement_type") -> list[Column]:
+    """``Figures``, the activity counts and the hour counts as SQL aggregates.
+
+    ``counted`` and ``hour`` are SQL text for the counted-row test and the
+    clock hour. Written as expression text, each aggregate is one call to the
+    JVM, which keeps building wide reports cheap.
+    """
+    aggs = [F.expr(f"count_if({counted}) AS Figures")]
+    for name, value in ACTIVITY_COLUMNS:
+        quoted = "'" + value.replace("'", "''") + "'"
+        aggs.append(F.expr(f"count_if({counted} AND `{movement_type}` = {quoted}) AS `{name}`"))
+    for h in REPORT_HOURS:
+        aggs.append(F.expr(f"count_if({counted} AND {hour} = {h}) AS `{hour_column_name(h)}`"))
+    return aggs
+
+
 def activity_count_aggs(counted: Column) -> list[Column]:
     """``Figures`` and one count per activity, among rows where ``counted`` holds."""
     aggs = [F.count_if(counted).alias("Figures")]

@@ -34,8 +34,8 @@ from shift_analytics.functions.times import (
 from shift_analytics.operators.activities import (
     ACTIVITY_COLUMNS,
     HOUR_COLUMNS,
-    activity_count_aggs,
-    hour_count_aggs,
+    counted_sql,
+    figures_aggs_sql,
     is_counted,
 )
 from shift_analytics.operators.downtime import (
@@ -57,12 +57,10 @@ def worker_aggregates(rows: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
     hour columns use the parsed hour; ``start_ts``/``finish_ts`` span every row
     with a time, of any type.
     """
-    counted = is_counted("movement_type")
     return rows.groupBy(*batch_cols, "username").agg(
-        *activity_count_aggs(counted),
-        *hour_count_aggs(counted, F.hour("ts")),
-        F.min("ts").alias("start_ts"),
-        F.max("ts").alias("finish_ts"),
+        *figures_aggs_sql(counted_sql(), "hour(ts)"),
+        F.expr("min(ts) AS start_ts"),
+        F.expr("max(ts) AS finish_ts"),
     )
 
 

@@ -51,7 +51,8 @@ def shift_day_rows(log: DataFrame, offset_hours: int = SHIFT_DAY_OFFSET_HOURS) -
 ROW_COLUMNS = ("site", "username", "movement_type", "movement_date")
 
 
-def _daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report input rows per site-day: site, work_date, username, movement_type, ts."""
     return daily_rows(timed_movement_log(spark, data_dir, ROW_COLUMNS))
 
 
@@ -67,12 +68,12 @@ def worker_day_gaps(rows: DataFrame, batch_cols: Sequence[str] = SITE_DAY) -> Da
 
 def daily_site_productivity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """FIGURES for every site and calendar day."""
-    return batch.productivity_report(_daily(spark, data_dir), SITE_DAY)
+    return batch.productivity_report(daily_report_rows(spark, data_dir), SITE_DAY)
 
 
 def daily_site_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """DOWNTIME for every site and calendar day, tolerance ten minutes."""
-    return batch.downtime_report(_daily(spark, data_dir), SITE_DAY)
+    return batch.downtime_report(daily_report_rows(spark, data_dir), SITE_DAY)
 
 
 def night_shift_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +90,7 @@ def night_shift_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tolerance_sweep(spark: SparkSession, data_dir: str, tolerances: Sequence[int] = SWEEP_TOLERANCES) -> DataFrame:
     """Downtime per worker-day under several tolerances, zero where nothing qualifies."""
-    rows = _daily(spark, data_dir)
+    rows = daily_report_rows(spark, data_dir)
     keys = [*SITE_DAY, "username"]
     tol = F.explode(F.array(*[F.lit(int(t)).cast("long") for t in sorted(tolerances)]))
     counts = (
@@ -114,7 +115,7 @@ def tolerance_sweep(spark: SparkSession, data_dir: str, tolerances: Sequence[int
 
 def worker_day_sessions(spark: SparkSession, data_dir: str, tolerance_s: int = DEFAULT_TOLERANCE_SECONDS) -> DataFrame:
     """Work sessions of each worker-day, split at idle gaps longer than the tolerance."""
-    rows = _daily(spark, data_dir).where(F.col("username").isNotNull())
+    rows = daily_report_rows(spark, data_dir).where(F.col("username").isNotNull())
     keys = [*SITE_DAY, "username"]
     points = gaps_until_next(
         rows.select(*keys, "ts", "movement_type"),
@@ -147,7 +148,7 @@ def worker_day_sessions(spark: SparkSession, data_dir: str, tolerance_s: int = D
 
 def downtime_by_hour_of_day(spark: SparkSession, data_dir: str, tolerance_s: int = DEFAULT_TOLERANCE_SECONDS) -> DataFrame:
     """Qualifying downtime per site by the clock hour in which each gap starts."""
-    gaps = qualifying_gaps(worker_day_gaps(_daily(spark, data_dir)), tolerance_s)
+    gaps = qualifying_gaps(worker_day_gaps(daily_report_rows(spark, data_dir)), tolerance_s)
     return gaps.groupBy("site", F.hour("ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("gaps"),
         F.sum("gap_s").alias("total_s"),
@@ -168,7 +169,7 @@ def _gap_bucket(g: Column) -> Column:
 
 
 def _all_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    return worker_day_gaps(_daily(spark, data_dir)).where(F.col("gap_s").isNotNull())
+    return worker_day_gaps(daily_report_rows(spark, data_dir)).where(F.col("gap_s").isNotNull())
 
 
 def idle_gap_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,7 +208,7 @@ def _worker_day_downtime(rows: DataFrame, tolerance_s: int = DEFAULT_TOLERANCE_S
 
 def top_idle_workers(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
     """Per site and day, the workers with the most downtime (ties at the cut kept)."""
-    downtime = _worker_day_downtime(_daily(spark, data_dir))
+    downtime = _worker_day_downtime(daily_report_rows(spark, data_dir))
     place = F.rank().over(Window.partitionBy(*SITE_DAY).orderBy(F.col("dt_sum_s").desc()))
     return (
         downtime.withColumn("place", place)
@@ -226,7 +227,7 @@ def top_idle_workers(spark: SparkSession, data_dir: str, top_n: int = 5) -> Data
 
 
 def _daily_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    return batch.worker_aggregates(_daily(spark, data_dir), SITE_DAY).where(F.col("Figures") > 0)
+    return batch.worker_aggregates(daily_report_rows(spark, data_dir), SITE_DAY).where(F.col("Figures") > 0)
 
 
 def kpi_league_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -277,7 +278,7 @@ def worker_week_productivity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def site_day_summary(spark: SparkSession, data_dir: str, tolerance_s: int = DEFAULT_TOLERANCE_SECONDS) -> DataFrame:
     """One line per site and day: workers, counted movements, hours worked and downtime."""
-    rows = _daily(spark, data_dir)
+    rows = daily_report_rows(spark, data_dir)
     agg = batch.worker_aggregates(rows, SITE_DAY).where(F.col("Figures") > 0)
     downtime = _worker_day_downtime(rows, tolerance_s)
     named = F.col("username").isNotNull()
@@ -290,3 +291,21 @@ def site_day_summary(spark: SparkSession, data_dir: str, tolerance_s: int = DEFA
         F.coalesce(F.sum(F.when(named, F.col("dt_sum_s"))) / 3600.0, F.lit(0.0)).alias("downtime_hours"),
         F.count_if(named & F.col("dt_count").isNotNull()).alias("workers_with_downtime"),
     )
+
+
+# Jobs of this module, each ``fn(spark, data_dir) -> DataFrame``.
+JOBS = (
+    "daily_site_productivity_report",
+    "daily_site_downtime_report",
+    "night_shift_reports",
+    "tolerance_sweep",
+    "worker_day_sessions",
+    "downtime_by_hour_of_day",
+    "idle_gap_histogram",
+    "approx_gap_percentiles_by_site",
+    "top_idle_workers",
+    "kpi_league_table",
+    "rolling_kpi_7day",
+    "worker_week_productivity",
+    "site_day_summary",
+)

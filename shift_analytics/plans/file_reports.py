@@ -38,7 +38,8 @@ WORKER = ("file_name", "username")
 ROW_COLUMNS = ("username", "movement_type", "movement_date")
 
 
-def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report input rows per export file: file_name, username, movement_type, ts."""
     return timed_movement_log(spark, data_dir, ROW_COLUMNS).select(
         "file_name", "username", "movement_type", "ts"
     )
@@ -223,7 +224,7 @@ def worker_timeline_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def worker_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and worker: counted movements per hour of floored shift span."""
-    rows = _rows(spark, data_dir)
+    rows = report_rows(spark, data_dir)
     agg = batch.worker_aggregates(rows, FILE).where(F.col("Figures") > 0)
     span = F.when(
         F.col("username").isNotNull(),
@@ -248,7 +249,7 @@ def report_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date and title of each file's report, from its first DOWNTIME worker by name."""
-    bounds = batch.active_bounds(_rows(spark, data_dir), FILE)
+    bounds = batch.active_bounds(report_rows(spark, data_dir), FILE)
     return batch.report_dates(bounds, FILE).select("file_name", "report_date", "label")
 
 
@@ -257,25 +258,55 @@ def file_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_productivity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """FIGURES for every landed export file."""
-    return batch.productivity_report(_rows(spark, data_dir), FILE)
+    return batch.productivity_report(report_rows(spark, data_dir), FILE)
 
 
 def file_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """DOWNTIME for every landed export file, tolerance ten minutes."""
-    return batch.downtime_report(_rows(spark, data_dir), FILE)
+    return batch.downtime_report(report_rows(spark, data_dir), FILE)
 
 
 def combined_worker_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """FIGURES with the DOWNTIME columns attached, one wide row per file and worker."""
-    return batch.combined_report(_rows(spark, data_dir), FILE)
+    return batch.combined_report(report_rows(spark, data_dir), FILE)
 
 
 def whole_log_productivity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """FIGURES over the whole log as one batch: spans run across days and files."""
-    return batch.productivity_report(_rows(spark, data_dir), ())
+    return batch.productivity_report(report_rows(spark, data_dir), ())
 
 
 def whole_log_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """DOWNTIME over the whole log as one batch: overnight gaps qualify too."""
-    return batch.downtime_report(_rows(spark, data_dir), ())
-
+    return batch.downtime_report(report_rows(spark, data_dir), ())
+
+
+# Jobs of this module, each ``fn(spark, data_dir) -> DataFrame``.
+JOBS = (
+    "clean_movement_log",
+    "parse_movement_times",
+    "counted_movements",
+    "active_workers",
+    "active_worker_timeline",
+    "activity_counts",
+    "hourly_counts",
+    "text_hour_counts",
+    "shift_bounds",
+    "gaps_since_previous",
+    "gaps_until_next",
+    "qualifying_gaps",
+    "downtime_totals",
+    "downtime_gap_ranks",
+    "top_downtime_gaps",
+    "downtime_labels",
+    "top_downtime_lists",
+    "worker_timeline_sequence",
+    "worker_kpi",
+    "report_dates",
+    "file_report_labels",
+    "file_productivity_report",
+    "file_downtime_report",
+    "combined_worker_report",
+    "whole_log_productivity_report",
+    "whole_log_downtime_report",
+)

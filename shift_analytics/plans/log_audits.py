@@ -202,3 +202,19 @@ def country_week_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.rollup("country", "site", "week_start").agg(
         F.count(F.lit(1)).alias("figures"), F.countDistinct("username").alias("workers")
     )
+
+
+# Jobs of this module, each ``fn(spark, data_dir) -> DataFrame``.
+JOBS = (
+    "reload_duplicates_audit",
+    "unparsed_dates_by_file",
+    "near_miss_activity_types",
+    "double_scans",
+    "late_rows_by_file",
+    "late_row_impact",
+    "shared_login_days",
+    "approx_distinct_workers_by_site_day",
+    "hour_of_day_profile_by_site",
+    "activity_mix_by_site_week",
+    "country_week_rollup",
+)

@@ -157,3 +157,17 @@ def request_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
             F.concat("label", F.lit(".xlsx")).alias("output_name"),
         )
     )
+
+
+# Jobs of this module, each ``fn(spark, data_dir) -> DataFrame``.
+JOBS = (
+    "scan_uploads_all_strings",
+    "scan_uploads_skip_bad_lines",
+    "load_upload_files",
+    "upload_file_quality",
+    "parse_tolerance",
+    "request_validation",
+    "request_figures_report",
+    "request_downtime_report",
+    "request_report_labels",
+)
