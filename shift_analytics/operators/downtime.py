@@ -96,9 +96,13 @@ def downtime_columns(
     qualifying gaps keeps null ``DT_Sum`` and ``DT_Count`` and an empty
     ``Top_DTs``.
     """
-    joined = bounds.join(summary, list(keys), "left")
+    # Null-safe equality matches exactly like ``=`` here (bounds have no null
+    # keys) but lets no not-null filter be inferred into the summary's input,
+    # so both sides can share one scan of the log.
+    condition = [bounds[k].eqNullSafe(summary[k]) for k in keys]
+    joined = bounds.join(summary, condition, "left")
     return joined.select(
-        *keys,
+        *[bounds[k] for k in keys],
         format_time_of_day("start_ts").alias("Start"),
         format_time_of_day("finish_ts").alias("Finish"),
         format_duration(seconds_between("start_ts", "finish_ts")).alias("Time"),

@@ -127,10 +127,13 @@ def downtime_report(
 ) -> DataFrame:
     """DOWNTIME per batch: start, finish, span and idle gaps longer than the tolerance."""
     keys = [*batch_cols, "username"]
+    # DOWNTIME has no row for a null name; dropping those rows once, before
+    # both branches, keeps the branches' inputs identical (one shared scan).
+    named = rows.where(F.col("username").isNotNull())
     summary = downtime_summary(
-        qualifying_gaps(worker_gaps(rows, batch_cols, slice_seconds), tolerance_s), keys, top_k
+        qualifying_gaps(worker_gaps(named, batch_cols, slice_seconds), tolerance_s), keys, top_k
     )
-    out = downtime_columns(active_bounds(rows, batch_cols), summary, keys)
+    out = downtime_columns(active_bounds(named, batch_cols), summary, keys)
     return out.withColumnRenamed("username", "Name").select(*batch_cols, *DOWNTIME_COLUMNS)
 
 
