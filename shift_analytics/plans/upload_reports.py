@@ -21,6 +21,7 @@ from shift_analytics.functions.times import parse_movement_time, parse_tolerance
 from shift_analytics.operators.downtime import downtime_columns, downtime_summary
 from shift_analytics.plans import batch
 from shift_analytics.sources import uploads
+from shift_analytics.sources.sinks import write_partitioned
 from shift_analytics.sources.tables import read_table
 
 FILE = ("file_name",)
@@ -159,6 +160,32 @@ def request_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def write_request_reports(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write each runnable request's FIGURES and DOWNTIME, and the rejected requests.
+
+    Report tables are partitioned by ``output_name`` (the workbook name the
+    request's report carries) and ``request_id``; a rerun replaces only the
+    requests it writes. Rejected requests go to ``REJECTED`` with their status,
+    for the requester.
+    """
+    names = request_report_labels(spark, data_dir).select("request_id", "output_name")
+    tables = {
+        "FIGURES": request_figures_report(spark, data_dir),
+        "DOWNTIME": request_downtime_report(spark, data_dir),
+    }
+    paths = {}
+    for name, table in tables.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        write_partitioned(table.join(names, "request_id", "left"), path, ["output_name", "request_id"])
+        paths[name] = path
+    rejected = validate_requests(_requests(spark, data_dir), _lines(spark, data_dir)).where(
+        F.col("status") != "ok"
+    )
+    paths["REJECTED"] = f"{out_dir.rstrip('/')}/REJECTED"
+    write_partitioned(rejected, paths["REJECTED"], ["status"])
+    return paths
+
+
 # Jobs of this module, each ``fn(spark, data_dir) -> DataFrame``.
 JOBS = (
     "scan_uploads_all_strings",

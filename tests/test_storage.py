@@ -87,3 +87,36 @@ def test_partition_manifest_law(spark, small_dir):
     totals = {r["table_name"]: r["rows"] for r in manifest.groupBy("table_name").agg(F.sum("rows").alias("rows")).collect()}
     assert totals["FIGURES"] == file_reports.file_productivity_report(spark, small_dir).count()
     assert totals["DOWNTIME"] == file_reports.file_downtime_report(spark, small_dir).count()
+
+
+def test_csv_files_read_like_landed_lines(spark):
+    from shift_analytics.sources.csv_files import read_movement_csv, read_upload_lines
+
+    folder = fresh_dir()
+    # Made-up upload file for the test, with CRLF line ends and a quoted comma.
+    text = (
+        "Username,Movement Type,Movement Date,Location\r\n"
+        'amy,Receiving,2025-03-03 06:00:00,D1\r\n"lee, jo",Receiving,2025-03-03 06:05:00,D2,extra\r\n'
+    )
+    with open(os.path.join(folder, "report.csv"), "w", newline="") as handle:
+        handle.write(text)
+    lines = read_upload_lines(spark, folder).orderBy("line_no").collect()
+    assert [(r["line_no"], r["line"]) for r in lines] == [
+        (1, "Username,Movement Type,Movement Date,Location\r"),
+        (2, "amy,Receiving,2025-03-03 06:00:00,D1\r"),
+        (3, '"lee, jo",Receiving,2025-03-03 06:05:00,D2,extra\r'),
+    ]
+    kept = [r["username"] for r in read_movement_csv(spark, folder).collect()]
+    everything = sorted(r["username"] for r in read_movement_csv(spark, folder, False).collect())
+    assert kept == ["amy"] and everything == ["amy", "lee, jo"]
+
+
+def test_request_reports_are_written(spark, odd_dir):
+    from shift_analytics.plans import upload_reports
+
+    paths = upload_reports.write_request_reports(spark, odd_dir, fresh_dir())
+    figures = spark.read.parquet(paths["FIGURES"])
+    assert figures.count() == upload_reports.request_figures_report(spark, odd_dir).count()
+    assert figures.where(figures["output_name"].endswith(".xlsx")).count() == figures.count()
+    statuses = {r["status"] for r in spark.read.parquet(paths["REJECTED"]).select("status").distinct().collect()}
+    assert statuses and "ok" not in statuses
