@@ -1,8 +1,8 @@
 """Reports per landed export file, and the steps they are built from.
 
-Each export file is one report batch, as one uploaded file was for the original
-single-file report. Every job takes a Spark session and the folder holding the
-tables, and returns a DataFrame; nothing is collected.
+Each export file is one report batch, just as each uploaded report file is.
+Every job takes a Spark session and the folder holding the tables, and returns
+a DataFrame; nothing is collected.
 """
 
 from __future__ import annotations
