@@ -29,7 +29,8 @@ from shift_analytics.operators.downtime import (
 )
 from shift_analytics.plans import batch
 from shift_analytics.plans.inputs import movement_log, timed_movement_log
-from shift_analytics.sources.movement_log import MOVEMENT_COLUMNS, movement_times
+from shift_analytics.sources.movement_log import land_movement_log, movement_times, read_landed_log
+from shift_analytics.sources.tables import read_table, shared_workspace
 
 FILE = ("file_name",)
 WORKER = ("file_name", "username")
@@ -54,8 +55,15 @@ def _timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_movement_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log once per (file_name, line_no), all eleven columns unchanged."""
-    return movement_log(spark, data_dir, None).select(*MOVEMENT_COLUMNS)
+    """Land the log once per (file_name, line_no) and read the landed table back.
+
+    The load is merged into a table in a fresh folder of the session's shared
+    checkpoint location (partitioned by received day, merged by line), so a
+    rerun or restart of the load adds no line twice.
+    """
+    table = shared_workspace(spark, "movement_log")
+    land_movement_log(spark, read_table(spark, data_dir, "movements"), table)
+    return read_landed_log(spark, table)
 
 
 def parse_movement_times(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shift_analytics.functions.times import as_session_timestamp, week_start
 from shift_analytics.operators.activities import COUNTED_ACTIVITIES, counted_movements
 from shift_analytics.plans.inputs import movement_log, timed_movement_log
-from shift_analytics.sources.tables import read_table
+from shift_analytics.sources.tables import read_table, shared_workspace
 
 LATE_CUTOFF_HOURS = 36
 LATE_FILE_LAG_SECONDS = 86400
@@ -50,7 +50,14 @@ def unreadable_time_rows(log: DataFrame) -> DataFrame:
 
 
 def unparsed_dates_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file with an unreadable time: row counts and the smallest unreadable text."""
+    """Per file with an unreadable time: row counts and the smallest unreadable text.
+
+    The unreadable rows themselves (file_name, line_no and their fields) are
+    written to a quarantine table in a fresh folder of the session's shared
+    checkpoint location.
+    """
+    quarantine = unreadable_time_rows(timed_movement_log(spark, data_dir))
+    quarantine.write.parquet(shared_workspace(spark, "unreadable_times"))
     log = timed_movement_log(spark, data_dir)
     unreadable = F.col("movement_date").isNotNull() & F.col("ts").isNull()
     return (

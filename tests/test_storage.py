@@ -120,3 +120,16 @@ def test_request_reports_are_written(spark, odd_dir):
     assert figures.where(figures["output_name"].endswith(".xlsx")).count() == figures.count()
     statuses = {r["status"] for r in spark.read.parquet(paths["REJECTED"]).select("status").distinct().collect()}
     assert statuses and "ok" not in statuses
+
+
+def test_daily_reports_rerun_replaces_same_partitions(spark, small_dir):
+    from shift_analytics.plans import daily_reports
+
+    out = fresh_dir()
+    paths = stored_reports.write_daily_site_reports(spark, small_dir, out)
+    first = spark.read.parquet(paths["DOWNTIME"]).count()
+    stored_reports.write_daily_site_reports(spark, small_dir, out)
+    assert spark.read.parquet(paths["DOWNTIME"]).count() == first
+    assert first == daily_reports.daily_site_downtime_report(spark, small_dir).count()
+    days = {r[0] for r in spark.read.parquet(paths["FIGURES"]).select("work_date").distinct().collect()}
+    assert len(days) > 1
