@@ -75,20 +75,17 @@ def gaps_until_next(
     sliced = _with_slice(rows, ts, slice_seconds)
     by_slice = sliced.repartition(*keys, _SLICE)
     aggs = list(point_aggs)
-    # Null times are dropped after the exchange, not before it: the input then
-    # stays identical to other branches that read the same rows, so their scan
-    # and shuffle are shared rather than repeated.
-    points = (
-        by_slice.groupBy(*keys, _SLICE, ts)
-        .agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
-        .where(F.col(ts).isNotNull())
-    )
+    # Rows without a time form one null point per key (in a null slice). They
+    # are dropped only after the windows: a filter on the time placed earlier
+    # would be pushed down into the scan, and this branch could then no longer
+    # share its scan and shuffle with other branches reading the same rows.
+    points = by_slice.groupBy(*keys, _SLICE, ts).agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
     agg_names = [c for c in points.columns if c not in {*keys, ts, _SLICE}] if aggs else []
 
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(ts)
     inner = (
         points.withColumn("_next", F.lead(ts).over(in_slice))
-        .where(F.col("_next").isNotNull())
+        .where(F.col("_next").isNotNull() & F.col(ts).isNotNull())
         .select(*keys, ts, *agg_names, seconds_between(ts, "_next").alias("gap_s"))
     )
     summary = points.groupBy(*keys, _SLICE).agg(
@@ -97,11 +94,15 @@ def gaps_until_next(
         *[F.max_by(c, ts).alias(c) for c in agg_names],
     )
     next_slice = Window.partitionBy(*keys).orderBy(_SLICE)
-    boundary = summary.select(
-        *keys,
-        F.col("_last").alias(ts),
-        *agg_names,
-        seconds_between("_last", F.lead("_first").over(next_slice)).alias("gap_s"),
+    boundary = (
+        summary.withColumn("_next_first", F.lead("_first").over(next_slice))
+        .where(F.col("_last").isNotNull())
+        .select(
+            *keys,
+            F.col("_last").alias(ts),
+            *agg_names,
+            seconds_between("_last", "_next_first").alias("gap_s"),
+        )
     )
     return inner.unionByName(boundary)
 
