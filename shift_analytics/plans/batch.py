@@ -152,20 +152,27 @@ def combined_report(
     keys = [*batch_cols, "username"]
     aggregates = worker_aggregates(rows, batch_cols)
     figures = figures_from_aggregates(aggregates, batch_cols)
-    bounds = (
-        aggregates.where(
-            (F.col("Figures") > 0)
-            & F.col("username").isNotNull()
-            & F.col("start_ts").isNotNull()
-        )
-        .select(*keys, "start_ts", "finish_ts")
+    # The name test is phrased through the aggregate's own output so that it
+    # stays above the aggregate; the gap branch keeps null names, which the
+    # null-safe join never matches. Both branches then read identical rows and
+    # share one scan of the log.
+    named_active = F.when(F.col("Figures") > 0, F.col("username")).isNotNull()
+    bounds = aggregates.where(named_active & F.col("start_ts").isNotNull()).select(
+        *keys, "start_ts", "finish_ts"
     )
     summary = downtime_summary(
         qualifying_gaps(worker_gaps(rows, batch_cols, slice_seconds), tolerance_s), keys, top_k
     )
     downtime = downtime_columns(bounds, summary, keys).withColumnRenamed("username", "Name")
-    return figures.join(downtime, [*batch_cols, "Name"], "left").select(
-        *batch_cols, *FIGURES_COLUMNS, *DOWNTIME_COLUMNS[1:]
+    # DOWNTIME has no null names, so null-safe equality matches exactly like
+    # ``=`` while inferring no not-null filter into the shared scan.
+    join_keys = [*batch_cols, "Name"]
+    condition = [figures[k].eqNullSafe(downtime[k]) for k in join_keys]
+    joined = figures.join(downtime, condition, "left")
+    return joined.select(
+        *[figures[k] for k in batch_cols],
+        *[figures[c] for c in FIGURES_COLUMNS],
+        *[downtime[c] for c in DOWNTIME_COLUMNS[1:]],
     )
 
 
