@@ -6,9 +6,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shift_analytics.session import configure
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
+    """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
+
+    Every job starts here, so this also gives the session the settings they expect.
+    """
+    configure(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
@@ -17,15 +23,10 @@ def shared_workspace(spark: SparkSession, name: str) -> str:
 
     It lies under the session's checkpoint directory, which on a cluster is a
     shared file system every executor can reach (``spark.checkpoint.dir`` or
-    ``SparkContext.setCheckpointDir``). Each call returns a new sub-folder, so
-    concurrent or repeated runs never clash.
+    ``SparkContext.setCheckpointDir``), or under the session's warehouse folder
+    where none is set. Each call returns a new sub-folder, so concurrent or
+    repeated runs never clash.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        raise ValueError(
-            "No checkpoint directory is set: configure spark.checkpoint.dir "
-            "or call SparkContext.setCheckpointDir with a shared folder"
-        )
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = base or spark.conf.get("spark.sql.warehouse.dir")
     return f"{base.rstrip('/')}/shift_analytics/{name}/{uuid.uuid4().hex}"
