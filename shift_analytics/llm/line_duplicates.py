@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from shift_analytics.llm.staging import stage
 
 LEAST_PERCENT = 80
-#: Tokens on more than one in so many lines are ordered by their count, the others by hash
-#: before them. There are at most so many times the mean number of tokens on a line.
-FREQUENT_SHARE = 200
+#: Token counts are kept by hash in so many buckets, whatever the size of the input.
+COUNT_BUCKETS = 262_144
 
 
 def _tokens(line: Column) -> Column:
@@ -30,11 +29,30 @@ def _lines(documents: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_tokens(lines: DataFrame) -> list[int]:
-    """Frequent tokens, rarest first."""
-    counted = lines.select(F.explode("tokens").alias("token")).groupBy("token").agg(F.count(F.lit(1)).alias("times"))
-    least = lines.count() / FREQUENT_SHARE
-    return [r[0] for r in counted.where(F.col("times") > max(least, 1)).orderBy("times", "token").collect()]
+def _bucket(token: Column) -> Column:
+    return F.pmod(token, F.lit(COUNT_BUCKETS)).cast("int")
+
+
+def _rarity(lines: DataFrame) -> Column:
+    """For each bucket one byte that grows with the number of its tokens over all lines (1 to 127)."""
+    counted = (
+        lines.select(F.explode("tokens").alias("token"))
+        .groupBy(_bucket(F.col("token")).alias("bucket"))
+        .agg(F.least(F.lit(126), F.floor(4 * F.log2(F.count(F.lit(1)) + 1))).cast("int").alias("rank"))
+    )
+    ranks = bytearray(b"\1" * COUNT_BUCKETS)
+    for bucket, rank in counted.collect():  # at most COUNT_BUCKETS rows
+        ranks[bucket] = 1 + rank
+    return F.lit(ranks)
+
+
+def _bits(half: int) -> Column:
+    """A bitmap with one bit for each token of one half of all tokens."""
+    bit = lambda token: F.when(
+        F.shiftright(token, 6).bitwiseAND(F.lit(1)) == half,
+        F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(F.lit(63)).cast("int")),
+    ).otherwise(F.lit(0).cast("long"))
+    return F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, token: bits.bitwiseOR(bit(token)))
 
 
 def _overlap(size_a: Column, size_b: Column, percent: int) -> Column:
@@ -51,9 +69,13 @@ def _similar_sets(sets: DataFrame, documents: DataFrame, percent: int) -> DataFr
     sizes = (col("a.size") * 100 >= col("b.size") * percent) & (col("b.size") * 100 >= col("a.size") * percent)
     # Tokens from the shared one on; nothing before it is shared when it is the first to be.
     left = F.least(col("a.size") - col("a.at"), col("b.size") - col("b.at"))
+    least = _overlap(col("a.size"), col("b.size"), percent)
+    # Each bit that only one line has stands for a token that only it has.
+    only = lambda x, y: sum(F.bit_count(col(f"{x}.{half}").bitwiseAND(F.bitwise_not(f"{y}.{half}"))) for half in ("even", "odd"))
+    bits = (only("a", "b") <= col("a.size") - least) & (only("b", "a") <= col("b.size") - least)
     pairs = (
         a.join(b, col("a.token") == col("b.token"))
-        .where(later & sizes & (left >= _overlap(col("a.size"), col("b.size"), percent)))
+        .where(later & sizes & (left >= least) & bits)
         .select(
             F.struct("a.doc_id", "a.line_no").alias("late"), F.struct("b.doc_id", "b.line_no").alias("early")
         )
@@ -65,12 +87,12 @@ def _similar_sets(sets: DataFrame, documents: DataFrame, percent: int) -> DataFr
         .groupBy("line.doc_id")
         .agg(F.collect_set("line.line_no").alias("line_nos"))
     )
-    lines = F.split("text", "\n")
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
     found = (
         documents.select("doc_id", "text")
         .join(wanted, "doc_id")
-        .select("doc_id", F.explode("line_nos").alias("line_no"), lines.alias("lines"))
-        .select(F.struct("doc_id", "line_no").alias("line"), _tokens(F.get("lines", F.col("line_no"))).alias("tokens"))
+        .select("doc_id", F.explode(F.filter(numbered, lambda x: F.array_contains("line_nos", x["line_no"]))).alias("at"))
+        .select(F.struct("doc_id", "at.line_no").alias("line"), _tokens(F.col("at.line")).alias("tokens"))
     )
     late = found.select(col("line").alias("late"), col("tokens").alias("late_tokens"))
     early = found.select(col("line").alias("early"), col("tokens").alias("early_tokens"))
@@ -90,21 +112,27 @@ def remove_similar_lines(documents: DataFrame, percent: int = LEAST_PERCENT) ->
     """
     known = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     lines = _lines(known)
-    frequent = F.lit(_frequent_tokens(lines)).cast("array<bigint>")
-    ordered = F.concat(F.sort_array(F.array_except("tokens", frequent)), F.array_intersect(frequent, "tokens"))
+    ranks = _rarity(lines)
+    rank = lambda token: F.ascii(F.substring(ranks, _bucket(token) + 1, F.lit(1)).cast("string")).cast("long")
+    # The rank above the token's hash: ascending order is by rarity, and the same for all lines.
+    ranked = F.transform(
+        "tokens", lambda token: F.shiftleft(rank(token), 56).bitwiseOR(token.bitwiseAND(F.lit((1 << 56) - 1)))
+    )
     size = F.size("tokens")
-    meets = F.slice("ordered", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    meets = F.slice(F.sort_array(ranked), 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
     named = stage(
-        lines.withColumn("ordered", ordered).select(
+        lines.select(
             "doc_id",
             "line_no",
-            F.xxhash64("ordered").alias("name"),
+            F.xxhash64(F.sort_array("tokens")).alias("name"),
             size.alias("size"),
             F.transform(meets, lambda token: F.hash(token)).alias("prefix"),
+            _bits(0).alias("even"),
+            _bits(1).alias("odd"),
         ),
         "line-tokens",
     )
-    sets = named.groupBy("name").agg(F.min(F.struct("doc_id", "line_no", "size", "prefix")).alias("first"))
+    sets = named.groupBy("name").agg(F.min(F.struct("doc_id", "line_no", "size", "prefix", "even", "odd")).alias("first"))
     repeated = (
         named.select("name", "doc_id", "line_no")
         .join(sets.select("name", F.struct("first.doc_id", "first.line_no").alias("first")), "name")
