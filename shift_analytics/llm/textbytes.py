@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _CODES = np.random.default_rng(20_240_229).integers(1, 2**63, 256, dtype=np.uint64)

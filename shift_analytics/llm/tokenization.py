@@ -29,10 +29,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 #: Words whose tokens a task remembers; beyond that it forgets all and goes on.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 #: Pieces that one recursive query encodes, and characters of text looked up at once.
-QUERY_PIECES = 100_000
-SLICE_CHARS = 8_000_000
+QUERY_PIECES = 50_000
+SLICE_CHARS = 4_000_000
 
 CONTRACT_AND_DECODE = """
 WITH RECURSIVE merging(piece, tokens, live) AS (
@@ -84,7 +84,7 @@ class PieceEncoder:
             if token[:i] in ranks and token[i:] in ranks
         ]
         self.of_byte = np.array([ranks[bytes([i])] for i in range(256)], np.int32)
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         merge_rows = pa.table({"pair": [m[0] for m in merges], "merged": [m[1] for m in merges]})
         tokens = pa.table({"token": pa.array(ranks.values(), pa.int32()), "hex": [t.hex() for t in ranks]})
         for name, rows in (("merges", merge_rows), ("vocabulary", tokens)):
@@ -148,17 +148,6 @@ def _words(text: str) -> list[str]:
     return [first, *map(" ".__add__, rest)] if first else list(map(" ".__add__, rest))
 
 
-_encoders: dict[int, PieceEncoder] = {}
-
-
-def _encoder(rank_lines: bytes) -> PieceEncoder:
-    """This process's encoder for a vocabulary; it outlives a task, with what it remembers."""
-    key = hash(rank_lines)
-    if key not in _encoders:
-        _encoders[key] = PieceEncoder(rank_lines)
-    return _encoders[key]
-
-
 def read_ranks(folder: str | None = None, name: str = RANKS_FILE) -> bytes:
     """The rank file's bytes; ``folder`` defaults to the environment variable TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
@@ -178,7 +167,7 @@ def tokenize(documents: DataFrame, rank_lines: bytes) -> DataFrame:
     schema = T.StructType([*(f for f in documents.schema if f.name != "text"), *added])
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks.value)
+        encoder = PieceEncoder(ranks.value)
         for batch in batches:
             lo = 0
             lengths = np.cumsum([0, *(len(t or "") for t in batch.column(at).to_pylist())])
@@ -198,6 +187,7 @@ def tokenize(documents: DataFrame, rank_lines: bytes) -> DataFrame:
                     schema.names,
                 )
                 lo = hi
+        encoder.db.close()
 
     return documents.mapInArrow(encode_batches, schema)
 
