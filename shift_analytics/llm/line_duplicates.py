@@ -46,12 +46,9 @@ def _rarity(lines: DataFrame) -> Column:
     return F.lit(ranks)
 
 
-def _bits(half: int) -> Column:
-    """A bitmap with one bit for each token of one half of all tokens."""
-    bit = lambda token: F.when(
-        F.shiftright(token, 6).bitwiseAND(F.lit(1)) == half,
-        F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(F.lit(63)).cast("int")),
-    ).otherwise(F.lit(0).cast("long"))
+def _bits() -> Column:
+    """A bitmap with one bit for each token."""
+    bit = lambda token: F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(F.lit(63)).cast("int"))
     return F.aggregate("tokens", F.lit(0).cast("long"), lambda bits, token: bits.bitwiseOR(bit(token)))
 
 
@@ -71,7 +68,7 @@ def _similar_sets(sets: DataFrame, documents: DataFrame, percent: int) -> DataFr
     left = F.least(col("a.size") - col("a.at"), col("b.size") - col("b.at"))
     least = _overlap(col("a.size"), col("b.size"), percent)
     # Each bit that only one line has stands for a token that only it has.
-    only = lambda x, y: sum(F.bit_count(col(f"{x}.{half}").bitwiseAND(F.bitwise_not(f"{y}.{half}"))) for half in ("even", "odd"))
+    only = lambda x, y: F.bit_count(col(f"{x}.bits").bitwiseAND(F.bitwise_not(f"{y}.bits")))
     bits = (only("a", "b") <= col("a.size") - least) & (only("b", "a") <= col("b.size") - least)
     pairs = (
         a.join(b, col("a.token") == col("b.token"))
@@ -88,11 +85,12 @@ def _similar_sets(sets: DataFrame, documents: DataFrame, percent: int) -> DataFr
         .agg(F.collect_set("line.line_no").alias("line_nos"))
     )
     numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
-    found = (
+    found = stage(
         documents.select("doc_id", "text")
         .join(wanted, "doc_id")
         .select("doc_id", F.explode(F.filter(numbered, lambda x: F.array_contains("line_nos", x["line_no"]))).alias("at"))
-        .select(F.struct("doc_id", "at.line_no").alias("line"), _tokens(F.col("at.line")).alias("tokens"))
+        .select(F.struct("doc_id", "at.line_no").alias("line"), _tokens(F.col("at.line")).alias("tokens")),
+        "compared-lines",
     )
     late = found.select(col("line").alias("late"), col("tokens").alias("late_tokens"))
     early = found.select(col("line").alias("early"), col("tokens").alias("early_tokens"))
@@ -127,12 +125,11 @@ def remove_similar_lines(documents: DataFrame, percent: int = LEAST_PERCENT) ->
             F.xxhash64(F.sort_array("tokens")).alias("name"),
             size.alias("size"),
             F.transform(meets, lambda token: F.hash(token)).alias("prefix"),
-            _bits(0).alias("even"),
-            _bits(1).alias("odd"),
+            _bits().alias("bits"),
         ),
         "line-tokens",
     )
-    sets = named.groupBy("name").agg(F.min(F.struct("doc_id", "line_no", "size", "prefix", "even", "odd")).alias("first"))
+    sets = named.groupBy("name").agg(F.min(F.struct("doc_id", "line_no", "size", "prefix", "bits")).alias("first"))
     repeated = (
         named.select("name", "doc_id", "line_no")
         .join(sets.select("name", F.struct("first.doc_id", "first.line_no").alias("first")), "name")
