@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from shift_analytics.functions.times import format_duration, format_time_of_day
 
-# A comma splits fields only when an even number of double quotes follows it,
-# i.e. when it stands outside a quoted field.
-CSV_FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma between fields while a line is split; it does not occur in text.
+FIELD_SEPARATOR = "\x1f"
 
 DOWNTIME_LABEL_SEPARATOR = "---"
 TOP_DOWNTIMES_SEPARATOR = "   "
@@ -35,8 +34,17 @@ def csv_fields(line: Column | str) -> Column:
     """Split one CSV line into its unquoted fields (empty fields stay ``''``).
 
     A trailing comma yields one extra empty field; quoted commas do not split.
+    Cut at its double quotes, a line has text outside quotes in every other piece,
+    counted from the end, where an unclosed quote doesn't matter.
     """
-    raw = F.split(_col(line), CSV_FIELD_SEPARATOR, -1)
+    pieces = F.split(_col(line), '"', -1)
+
+    def mark(outside: int) -> Column:
+        comma = lambda piece: F.replace(piece, F.lit(","), F.lit(FIELD_SEPARATOR))
+        return F.transform(pieces, lambda piece, i: F.when(i % 2 == outside, comma(piece)).otherwise(piece))
+
+    marked = F.when(F.size(pieces) % 2 == 1, mark(0)).otherwise(mark(1))
+    raw = F.split(F.array_join(marked, '"'), FIELD_SEPARATOR, -1)
     return F.transform(raw, unquote_csv_field)
 
 

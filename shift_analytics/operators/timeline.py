@@ -65,21 +65,21 @@ def gaps_until_next(
     one point; ``point_aggs`` are aggregates over the rows of a point (for
     example how many movements it holds). Rows with a null time are ignored.
 
-    Plan: one exchange on (keys, slice) feeds the point aggregate and a sorted
-    window that finds each point's successor within its slice. A slice's last
+    Plan: rows are reduced to distinct times in each task before the first
+    exchange, so a busy login sends at most one row per second and task. A sorted
+    window then finds each point's successor within its slice. A slice's last
     point has no successor there; a per-slice summary row (first and last time,
     and the last point's aggregates) is the only thing exchanged by key, and a
     window over those few rows gives the first time of the next non-empty slice.
     """
     keys = list(keys)
     sliced = _with_slice(rows, ts, slice_seconds)
-    by_slice = sliced.repartition(*keys, _SLICE)
     aggs = list(point_aggs)
     # Rows without a time form one null point per key (in a null slice). They
     # are dropped only after the windows: a filter on the time placed earlier
     # would be pushed down into the scan, and this branch could then no longer
     # share its scan and shuffle with other branches reading the same rows.
-    points = by_slice.groupBy(*keys, _SLICE, ts).agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
+    points = sliced.groupBy(*keys, _SLICE, ts).agg(*(aggs or [F.count(F.lit(1)).alias("_rows")]))
     agg_names = [c for c in points.columns if c not in {*keys, ts, _SLICE}] if aggs else []
 
     in_slice = Window.partitionBy(*keys, _SLICE).orderBy(ts)

@@ -26,6 +26,7 @@ from shift_analytics.operators.downtime import qualifying_gaps
 from shift_analytics.operators.timeline import gaps_until_next, running_count_before
 from shift_analytics.plans import batch
 from shift_analytics.plans.inputs import timed_movement_log
+from shift_analytics.sources.sinks import written
 
 SITE_DAY = ("site", "work_date")
 SHIFT_DAY = ("site", "shift_date")
@@ -67,13 +68,15 @@ def worker_day_gaps(rows: DataFrame, batch_cols: Sequence[str] = SITE_DAY) -> Da
 
 
 def daily_site_productivity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """FIGURES for every site and calendar day."""
-    return batch.productivity_report(daily_report_rows(spark, data_dir), SITE_DAY)
+    """FIGURES for every site and calendar day, written by day and read back."""
+    report = batch.productivity_report(daily_report_rows(spark, data_dir), SITE_DAY)
+    return written(report, "daily_figures", ["work_date"], ["site", "Name"])
 
 
 def daily_site_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """DOWNTIME for every site and calendar day, tolerance ten minutes."""
-    return batch.downtime_report(daily_report_rows(spark, data_dir), SITE_DAY)
+    """DOWNTIME for every site and calendar day, tolerance ten minutes, written by day and read back."""
+    report = batch.downtime_report(daily_report_rows(spark, data_dir), SITE_DAY)
+    return written(report, "daily_downtime", ["work_date"], ["site", "Name"])
 
 
 def night_shift_reports(spark: SparkSession, data_dir: str) -> DataFrame:

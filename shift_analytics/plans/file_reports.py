@@ -30,6 +30,7 @@ from shift_analytics.operators.downtime import (
 from shift_analytics.plans import batch
 from shift_analytics.plans.inputs import movement_log, timed_movement_log
 from shift_analytics.sources.movement_log import land_movement_log, movement_times, read_landed_log
+from shift_analytics.sources.sinks import written
 from shift_analytics.sources.tables import read_table, shared_workspace
 
 FILE = ("file_name",)
@@ -212,12 +213,11 @@ def top_downtime_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worker_timeline_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each active worker's rows in a file numbered in time order (ties by line)."""
+    """Each active worker's rows in a file numbered in time order (ties by line), written in that order."""
     rows = _timeline(spark, data_dir).select(
         "file_name", "line_no", "username", "ts", "movement_type"
     )
-    seq = timeline.sequence_numbers(rows, WORKER)
-    return seq.select(
+    seq = timeline.sequence_numbers(rows, WORKER).select(
         "file_name",
         "line_no",
         "username",
@@ -225,6 +225,7 @@ def worker_timeline_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
         "movement_type",
         "seq",
     )
+    return written(seq, "worker_timelines", [], ["file_name", "username", "seq"])
 
 
 # -- KPI and report dates --------------------------------------------------
@@ -264,14 +265,23 @@ def file_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- the report tables -----------------------------------------------------
 
 
+def _written_by_report_date(report: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+    """Write a per-file report under each file's report date, sorted by worker; the table read back."""
+    dates = batch.report_dates(batch.active_bounds(rows, FILE), FILE).select("file_name", "report_date")
+    dated = report.join(dates, "file_name", "left")
+    return written(dated, name, ["report_date"], ["file_name", "Name"]).select(*report.columns)
+
+
 def file_productivity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """FIGURES for every landed export file."""
-    return batch.productivity_report(report_rows(spark, data_dir), FILE)
+    """FIGURES for every landed export file, written by report date and read back."""
+    rows = report_rows(spark, data_dir)
+    return _written_by_report_date(batch.productivity_report(rows, FILE), rows, "file_figures")
 
 
 def file_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """DOWNTIME for every landed export file, tolerance ten minutes."""
-    return batch.downtime_report(report_rows(spark, data_dir), FILE)
+    """DOWNTIME for every landed export file, tolerance ten minutes, written by report date and read back."""
+    rows = report_rows(spark, data_dir)
+    return _written_by_report_date(batch.downtime_report(rows, FILE), rows, "file_downtime")
 
 
 def combined_worker_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ from shift_analytics.functions.times import parse_movement_time, parse_tolerance
 from shift_analytics.operators.downtime import downtime_columns, downtime_summary
 from shift_analytics.plans import batch
 from shift_analytics.sources import uploads
-from shift_analytics.sources.sinks import write_partitioned
+from shift_analytics.sources.sinks import write_partitioned, written
+from shift_analytics.sources.tables import shared_workspace
 from shift_analytics.sources.tables import read_table
 
 FILE = ("file_name",)
@@ -50,8 +51,13 @@ def scan_uploads_skip_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def load_upload_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed movement rows of uploads with a valid header; bad lines are quarantined."""
-    return uploads.loadable_uploads(_lines(spark, data_dir)).select(
+    """Typed movement rows of uploads with a valid header, from the table they are loaded into.
+
+    Lines and files that can't be read go to a quarantine table beside it.
+    """
+    work = shared_workspace(spark, "uploads")
+    uploads.write_loaded_uploads(spark, _lines(spark, data_dir), f"{work}/loaded", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/loaded").select(
         *uploads.SCAN_COLUMNS, F.col("ts").cast("timestamp").alias("ts")
     )
 
@@ -93,10 +99,9 @@ def validate_requests(requests: DataFrame, upload_lines: DataFrame) -> DataFrame
 
 
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each report request can run, and why not when it cannot."""
-    return validate_requests(_requests(spark, data_dir), _lines(spark, data_dir)).select(
-        "request_id", "status", "tolerance_s"
-    )
+    """Whether each report request can run, and why not; written by status, so rejected ones stand apart."""
+    checked = validate_requests(_requests(spark, data_dir), _lines(spark, data_dir))
+    return written(checked.select("request_id", "status", "tolerance_s"), "checked_requests", ["status"], ["request_id"])
 
 
 def _runnable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,17 +117,14 @@ def _upload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def request_figures_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """FIGURES of each runnable request's uploaded file."""
+    """FIGURES of each runnable request's uploaded file, written by request and sorted by worker."""
     figures = batch.productivity_report(_upload_rows(spark, data_dir), FILE)
-    return (
-        _runnable(spark, data_dir)
-        .join(figures, "file_name")
-        .select("request_id", *batch.FIGURES_COLUMNS)
-    )
+    report = _runnable(spark, data_dir).join(figures, "file_name").select("request_id", *batch.FIGURES_COLUMNS)
+    return written(report, "request_figures", ["request_id"], ["Name"])
 
 
 def request_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """DOWNTIME of each runnable request's file, with the tolerance typed for it."""
+    """DOWNTIME of each runnable request's file, with its own tolerance; written by request and sorted by worker."""
     rows = _upload_rows(spark, data_dir)
     requests = _runnable(spark, data_dir)
     keys = ["request_id", "username"]
@@ -138,10 +140,9 @@ def request_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(requests, "file_name")
         .select(*keys, "start_ts", "finish_ts")
     )
-    return (
-        downtime_columns(bounds, summary, keys)
-        .withColumnRenamed("username", "Name")
-        .select("request_id", *batch.DOWNTIME_COLUMNS)
+    report = downtime_columns(bounds, summary, keys).withColumnRenamed("username", "Name")
+    return written(
+        report.select("request_id", *batch.DOWNTIME_COLUMNS), "request_downtime", ["request_id"], ["Name"]
     )
 
 

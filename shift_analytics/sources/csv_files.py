@@ -1,15 +1,15 @@
-"""Uploaded CSV report files read straight from storage.
+"""CSV files read straight from storage.
 
-Each uploaded file holds one team's movements at one site on one day, so a
-file is read whole (one row per file) and split into numbered lines; from
-there the files go through the same header-driven scan as landed upload lines.
+A file is read as lines by as many tasks as it has blocks. Each block numbers its
+own lines, and the line counts of a file's earlier blocks shift them; from there the
+files go through the same header-driven scan as landed upload lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shift_analytics.sources.uploads import scan_uploads
@@ -21,12 +21,20 @@ def read_upload_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
     A final newline does not make an extra empty line; a carriage return
     before a newline stays on its line, as in the landed upload lines.
     """
-    files = spark.read.text(paths if isinstance(paths, str) else list(paths), wholetext=True)
-    text = F.regexp_replace("value", r"\n\z", "")
-    return files.select(
+    lines = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("file_name"),
-        F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("id"),
+        F.col("value").alias("line"),
+    )
+    blocks = lines.groupBy("file_name", "block").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("lines"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = blocks.select(
+        "file_name", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift")
+    )
+    return lines.join(shifts, ["file_name", "block"]).select(
+        "file_name", (F.col("id") + F.col("shift")).alias("line_no"), "line"
+    )
 
 
 def read_movement_csv(

@@ -9,18 +9,29 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shift_analytics.sources.tables import shared_workspace
+
 
 def write_partitioned(
     rows: DataFrame,
     path: str,
     partition_cols: Sequence[str],
     fmt: str = "parquet",
+    sort_cols: Sequence[str] = (),
 ) -> None:
-    """Write ``rows`` under ``path``, replacing only the partitions they touch."""
+    """Write ``rows`` under ``path``, replacing only the partitions they touch.
+
+    With ``sort_cols``, every file holds its rows in that order; without partition
+    columns, the files follow one another in it too.
+    """
+    if sort_cols:
+        rows = rows.repartition(*partition_cols) if partition_cols else rows.repartitionByRange(*sort_cols)
+        rows = rows.sortWithinPartitions(*partition_cols, *sort_cols)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -30,6 +41,21 @@ def write_partitioned(
     )
 
 
+def written(
+    rows: DataFrame, name: str, partition_cols: Sequence[str], sort_cols: Sequence[str] = ()
+) -> DataFrame:
+    """Write ``rows`` as a new table of the shared workspace and return the table read back."""
+    path = shared_workspace(rows.sparkSession, name)
+    write_partitioned(rows, path, partition_cols, sort_cols=sort_cols)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def _matching(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str) -> DataFrame:
+    """Semi or anti join in which null equals null."""
+    keys = right.select(*[F.col(c).alias(f"_key_{c}") for c in cols]).distinct()
+    return left.join(keys, reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in cols]), how)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table has been written at ``path``."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -72,9 +98,8 @@ def upsert_partitions(
     changed = stage(changed, f"{staging}/changed")
     merged = changed
     if table_exists(spark, path):
-        touched = changed.select(partition_col).distinct()
-        existing = spark.read.parquet(path).join(touched, partition_col, "left_semi")
-        kept = existing.join(changed.select(*key_cols), list(key_cols), "left_anti")
+        existing = _matching(spark.read.parquet(path), changed, [partition_col], "left_semi")
+        kept = _matching(existing, changed, key_cols, "left_anti")
         merged = stage(changed.unionByName(kept.select(*changed.columns)), f"{staging}/merged")
     write_partitioned(merged, path, [partition_col])
     remove_staging(spark, staging)
@@ -89,24 +114,30 @@ def replace_group_rows(
 ) -> None:
     """Make ``rows`` the only rows of their groups (e.g. files) in the table.
 
-    Within the partitions ``rows`` touch, existing rows of other groups are
-    kept and rows of the groups in ``rows`` are replaced; only those partitions
-    are rewritten. A group whose rows move to another partition on a rerun
-    leaves its old rows behind, so callers keep a group's partition stable (a
-    file's report date is fixed by its rows).
+    Rewrites the partitions that ``rows`` go to and those where their groups were
+    before; rows of other groups stay. A partition that loses its last row keeps
+    one row without a group, which :func:`read_groups` leaves out.
     """
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     rows = stage(rows, f"{staging}/rows")
     merged = rows
     if table_exists(spark, path):
-        touched = rows.select(partition_col).distinct()
-        existing = spark.read.parquet(path).join(touched, partition_col, "left_semi")
-        others = existing.join(rows.select(group_col).distinct(), group_col, "left_anti")
-        merged = stage(rows.unionByName(others.select(*rows.columns)), f"{staging}/merged")
+        table = spark.read.parquet(path)
+        before = _matching(table, rows, [group_col], "left_semi").select(partition_col)
+        touched = rows.select(partition_col).unionByName(before).distinct()
+        others = _matching(_matching(table, touched, [partition_col], "left_semi"), rows, [group_col], "left_anti")
+        kept = stage(rows.unionByName(others.select(*rows.columns)), f"{staging}/kept")
+        emptied = _matching(touched, kept, [partition_col], "left_anti")
+        merged = stage(kept.unionByName(emptied, allowMissingColumns=True), f"{staging}/merged")
     write_partitioned(merged, path, [partition_col])
     remove_staging(spark, staging)
 
 
+def read_groups(spark: SparkSession, path: str, group_col: str) -> DataFrame:
+    """A table kept by :func:`replace_group_rows`."""
+    return spark.read.parquet(path).where(F.col(group_col).isNotNull())
+
+
 def partition_manifest(tables: dict[str, DataFrame], partition_col: str, file_col: str = "file_name") -> DataFrame:
     """Per table and partition value: distinct files and rows it holds."""
     parts = [

@@ -18,6 +18,13 @@ REPORTS = [
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "FlatMapGroupsInPandas")
 
 
+@pytest.fixture(autouse=True)
+def before_writing(monkeypatch):
+    """The plans of what the jobs write, not of reading it back."""
+    for module in (file_reports, daily_reports, upload_reports):
+        monkeypatch.setattr(module, "written", lambda rows, *_: rows)
+
+
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

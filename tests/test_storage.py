@@ -7,7 +7,9 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from shift_analytics.functions.text import csv_fields
 from shift_analytics.plans import file_reports, stored_reports
+from shift_analytics.sources import csv_files, sinks
 from shift_analytics.sources.movement_log import MOVEMENT_COLUMNS, land_movement_log, read_landed_log
 from shift_analytics.sources.sinks import replace_group_rows, upsert_partitions
 from shift_analytics.sources.tables import read_table
@@ -133,3 +135,41 @@ def test_daily_reports_rerun_replaces_same_partitions(spark, small_dir):
     assert first == daily_reports.daily_site_downtime_report(spark, small_dir).count()
     days = {r[0] for r in spark.read.parquet(paths["FIGURES"]).select("work_date").distinct().collect()}
     assert len(days) > 1
+
+
+def test_null_keys_and_moved_groups(spark, tmp_path):
+    """A null login is upserted once; undated and moved files leave no old rows and take none along."""
+    path = str(tmp_path / "by_key")
+    schema = "site string, day string, Name string, n int"
+    for n in (1, 2):
+        changed = spark.createDataFrame([("A", "d1", None, n)], schema)
+        sinks.upsert_partitions(spark, changed, path, ("site", "day", "Name"), "day")
+    assert [r.n for r in spark.read.parquet(path).collect()] == [2]
+
+    path = str(tmp_path / "by_file")
+    write = lambda rows: sinks.replace_group_rows(
+        spark, spark.createDataFrame(rows, "file_name string, n int, day string"), path, "file_name", "day"
+    )
+    write([("a", 1, None), ("b", 1, None), ("c", 1, "d1"), ("d", 1, "d2")])
+    write([("a", 2, None), ("c", 2, "d2")])
+    stored = sinks.read_groups(spark, path, "file_name").collect()
+    assert sorted((r.file_name, r.n, r.day or "") for r in stored) == [("a", 2, ""), ("b", 1, ""), ("c", 2, "d2"), ("d", 1, "d2")]
+
+
+def test_lines_are_numbered_across_blocks(spark, tmp_path):
+    """A file read in many blocks keeps its line numbers, carriage returns and empty lines."""
+    lines = ["Username,Movement Type", "", *[f"worker {i},Pick\r" for i in range(3000)]]
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n", newline="")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = csv_files.read_upload_lines(spark, str(tmp_path / "big.csv")).orderBy("line_no").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert [(r.line_no, r.line) for r in found] == list(enumerate(lines, 1))
+
+
+def test_thousands_of_quoted_fields(spark):
+    line = ",".join(f'"a,{i}"' for i in range(20_000))
+    fields = spark.createDataFrame([(line,)], "line string").select(csv_fields("line").alias("f")).first().f
+    assert len(fields) == 20_000 and fields[-1] == "a,19999"
