@@ -265,25 +265,27 @@ def near_duplicate_documents(
         F.min("doc_id").alias("example"), F.first("size").alias("size"), F.first("bits").alias("bits")
     )
     entries = texts.select("text").mapInArrow(_prefixes(words, percent, frequent), "shingle long, set long")
-    shared = entries.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high")).where("low <> high")
-    meetings = stage(entries.join(shared.select("shingle"), "shingle").distinct(), "shared-shingles")
+    shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
+    meetings = stage(entries.join(shared, "shingle").distinct(), "shared-shingles")
 
     def links(labels: DataFrame | None, every: bool) -> DataFrame:
         rows = meetings.join(sets.drop("example"), "set")
         rows = rows.withColumn("label", F.col("set")) if labels is None else (
             rows.join(labels, rows["set"] == labels["node"], "left").withColumn("label", F.coalesce("component", "set"))
         )
-        pairs = stage(
+        met = (
             rows.select("shingle", "set", "size", "bits", "label")
             .repartition("shingle")
             .sortWithinPartitions("shingle", "size", "set")
             .mapInArrow(_candidates(percent, every), "set long, hub long")
-            .distinct(),
-            "similar-candidates",
         )
+        pairs = stage(met.distinct() if every else met.groupBy("set").agg(F.min("hub").alias("hub")), "similar-candidates")
         members = pairs.unionByName(pairs.select(F.col("hub").alias("set"), "hub").distinct())
-        wanted = members.join(sets.select("set", "example"), "set").groupBy("example").agg(
-            F.collect_set(F.struct("hub", "set")).alias("at")
+        wanted = stage(
+            members.join(sets.select("set", "example"), "set")
+            .groupBy("example")
+            .agg(F.collect_set(F.struct("hub", "set")).alias("at")),
+            "texts-to-compare",
         )
         compared = (
             texts.join(wanted, F.col("doc_id") == F.col("example"))
