@@ -27,6 +27,8 @@ LEAST_PERCENT = 80
 FREQUENT_SHARE = 500
 
 BITMAP_WORDS = 8
+#: The pairs that the trees let through are looked at again with larger bitmaps.
+WIDE_BITMAP_WORDS = 32
 FANOUT = 8
 #: Rows of a signature forest, and node pairs looked at together.
 FOREST_ROWS = 100_000
@@ -38,16 +40,12 @@ def prefix_size(n: np.ndarray, percent: int) -> np.ndarray:
     return n - (n * percent + 99) // 100 + 1
 
 
-def bitmaps(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """One bitmap a set, each shingle setting one bit."""
-    out = np.zeros((len(edges) - 1, BITMAP_WORDS), np.uint64)
+def bitmaps(values: np.ndarray, edges: np.ndarray, words: int) -> pa.Array:
+    """One bitmap of so many 64-bit words a set, each shingle setting one bit."""
+    marks = np.zeros((len(edges) - 1, 64 * words), np.uint8)
     owner = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
-    bit = values & np.uint64(64 * BITMAP_WORDS - 1)
-    marks = np.zeros((len(out), 64 * BITMAP_WORDS), np.uint8)
-    marks[owner, bit.astype(np.int64)] = 1
-    if len(out):
-        out = np.packbits(marks, axis=1, bitorder="little").view("<u8")
-    return out
+    marks[owner, (values & np.uint64(64 * words - 1)).astype(np.int64)] = 1
+    return pa.array([row.tobytes() for row in np.packbits(marks, axis=1, bitorder="little")], pa.binary())
 
 
 def _set_sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
@@ -60,7 +58,7 @@ def set_names(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return _set_sums(mix(values), edges).view(np.int64)
 
 
-_PROFILE = "set long, second long, size long, bits binary, frequent array<struct<shingle: long, times: long>>"
+_PROFILE = "set long, second long, size long, bits binary, wide binary, frequent array<struct<shingle: long, times: long>>"
 
 
 def _profiles(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -79,16 +77,16 @@ def _profiles(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                     {"shingle": s, "times": t}
                     for s, t in zip(ordered[new[often]].view(np.int64).tolist(), times[often].tolist())
                 ]
-                raw = bitmaps(values, edges)
                 columns = [
                     pa.array(set_names(values, edges)),
                     pa.array(_set_sums(mix(values ^ np.uint64(0x5BD1E995)), edges).view(np.int64)),
                     pa.array(np.diff(edges)),
-                    pa.array([row.tobytes() for row in raw], pa.binary()),
+                    bitmaps(values, edges, BITMAP_WORDS),
+                    bitmaps(values, edges, WIDE_BITMAP_WORDS),
                     pa.array([frequent] + [None] * (hi - lo - 1), kind),
                 ]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(lo, hi - lo), *columns], ["doc_id", "set", "second", "size", "bits", "frequent"]
+                    [batch.column(0).slice(lo, hi - lo), *columns], ["doc_id", "set", "second", "size", "bits", "wide", "frequent"]
                 )
 
     return profile
@@ -204,6 +202,21 @@ def _candidates(percent: int, every: bool) -> Callable[[Iterator[pa.RecordBatch]
     return walk
 
 
+def _still_possible(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Drop pairs whose larger bitmaps differ in more bits than similar sets differ in shingles."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), "<u8").reshape(-1, WIDE_BITMAP_WORDS) for k in (2, 3))
+            sizes = [batch.column(k).to_numpy() for k in (4, 5)]
+            only = [np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64) for x, y in ((a, b), (b, a))]
+            overlap = np.minimum(sizes[0] - only[0], sizes[1] - only[1])
+            kept = pa.array(overlap * (100 + percent) >= (sizes[0] + sizes[1]) * percent)
+            yield pa.RecordBatch.from_arrays([batch.column(k).filter(kept) for k in (0, 1)], ["set", "hub"])
+
+    return check
+
+
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.Table]:
     """Tables of about ``rows`` rows that never cut a run of equal keys."""
     held: list[pa.RecordBatch] = []
@@ -262,14 +275,14 @@ def near_duplicate_documents(
     profiles = stage(texts.mapInArrow(_profiles(words), f"doc_id {id_type}, {_PROFILE}"), "shingle-profiles")
     frequent = _frequent_shingles(profiles)
     sets = profiles.where("size > 0").groupBy("set").agg(
-        F.min("doc_id").alias("example"), F.first("size").alias("size"), F.first("bits").alias("bits")
+        F.min("doc_id").alias("example"), F.first("size").alias("size"), F.first("bits").alias("bits"), F.first("wide").alias("wide")
     )
     entries = texts.select("text").mapInArrow(_prefixes(words, percent, frequent), "shingle long, set long")
     shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
     meetings = stage(entries.join(shared, "shingle").distinct(), "shared-shingles")
 
     def links(labels: DataFrame | None, every: bool) -> DataFrame:
-        rows = meetings.join(sets.drop("example"), "set")
+        rows = meetings.join(sets.drop("example", "wide"), "set")
         rows = rows.withColumn("label", F.col("set")) if labels is None else (
             rows.join(labels, rows["set"] == labels["node"], "left").withColumn("label", F.coalesce("component", "set"))
         )
@@ -279,7 +292,11 @@ def near_duplicate_documents(
             .sortWithinPartitions("shingle", "size", "set")
             .mapInArrow(_candidates(percent, every), "set long, hub long")
         )
-        pairs = stage(met.distinct() if every else met.groupBy("set").agg(F.min("hub").alias("hub")), "similar-candidates")
+        met = met.distinct() if every else met.groupBy("set").agg(F.min("hub").alias("hub"))
+        own = sets.select("set", F.col("wide").alias("wide_a"), F.col("size").alias("size_a"))
+        other = sets.select(F.col("set").alias("hub"), F.col("wide").alias("wide_b"), F.col("size").alias("size_b"))
+        compared = met.join(own, "set").join(other, "hub").select("set", "hub", "wide_a", "wide_b", "size_a", "size_b")
+        pairs = stage(compared.mapInArrow(_still_possible(percent), "set long, hub long"), "similar-candidates")
         members = pairs.unionByName(pairs.select(F.col("hub").alias("set"), "hub").distinct())
         wanted = stage(
             members.join(sets.select("set", "example"), "set")
