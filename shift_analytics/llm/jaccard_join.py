@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +28,8 @@ LEAST_PERCENT = 80
 FREQUENT_SHARE = 500
 
 BITMAP_WORDS = 8
-#: The pairs that the trees let through are looked at again with larger bitmaps.
-WIDE_BITMAP_WORDS = 32
+#: The pairs that the trees let through are looked at again with bitmaps of at least so many bits a shingle.
+SHINGLE_BITS = 4
 FANOUT = 8
 #: Rows of a signature forest, and node pairs looked at together.
 FOREST_ROWS = 100_000
@@ -48,6 +49,19 @@ def bitmaps(values: np.ndarray, edges: np.ndarray, words: int) -> pa.Array:
     return pa.array([row.tobytes() for row in np.packbits(marks, axis=1, bitorder="little")], pa.binary())
 
 
+def scaled_bitmaps(values: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """One bitmap a set, of the first power of two of bits (64 or more) that holds ``SHINGLE_BITS`` for each shingle."""
+    sizes = np.diff(edges)
+    bits = 1 << np.ceil(np.log2(np.maximum(SHINGLE_BITS * sizes, 64))).astype(np.int64)
+    ends = np.concatenate([[0], np.cumsum(bits)])
+    marks = np.zeros(ends[-1], np.uint8)
+    marks[np.repeat(ends[:-1], sizes) + (values & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)] = 1
+    packed = np.packbits(marks, bitorder="little")
+    return pa.Array.from_buffers(
+        pa.binary(), len(sizes), [None, pa.py_buffer((ends // 8).astype(np.int32)), pa.py_buffer(packed)]
+    )
+
+
 def _set_sums(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
     return mix(sums[edges[1:]] - sums[edges[:-1]] + np.diff(edges).astype(np.uint64))
@@ -82,7 +96,7 @@ def _profiles(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                     pa.array(_set_sums(mix(values ^ np.uint64(0x5BD1E995)), edges).view(np.int64)),
                     pa.array(np.diff(edges)),
                     bitmaps(values, edges, BITMAP_WORDS),
-                    bitmaps(values, edges, WIDE_BITMAP_WORDS),
+                    scaled_bitmaps(values, edges),
                     pa.array([frequent] + [None] * (hi - lo - 1), kind),
                 ]
                 yield pa.RecordBatch.from_arrays(
@@ -202,15 +216,34 @@ def _candidates(percent: int, every: bool) -> Callable[[Iterator[pa.RecordBatch]
     return walk
 
 
+def _folded(bitmaps: pa.Array, words: int) -> np.ndarray:
+    """Scaled bitmaps of one length as rows of ``words`` words, onto which longer ones are folded."""
+    rows = np.frombuffer(b"".join(bitmaps.to_pylist()), "<u8").reshape(len(bitmaps), -1, words)
+    return np.bitwise_or.reduce(rows, axis=1)
+
+
+def possible_overlap(a: pa.Array, b: pa.Array, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
+    """The most shingles that the sets of each pair can share, by their scaled bitmaps.
+
+    Each bit that only one set has stands for a shingle that only it has.
+    """
+    words = [pc.binary_length(side).to_numpy() // 8 for side in (a, b)]
+    overlap = np.zeros(len(a), np.int64)
+    for m, n in np.unique(np.stack(words, axis=1), axis=0).tolist():
+        at = np.flatnonzero((words[0] == m) & (words[1] == n))
+        x, y = (_folded(side.take(pa.array(at)), min(m, n)) for side in (a, b))
+        only = [np.bitwise_count(p & ~q).sum(axis=1, dtype=np.int64) for p, q in ((x, y), (y, x))]
+        overlap[at] = np.minimum(size_a[at] - only[0], size_b[at] - only[1])
+    return overlap
+
+
 def _still_possible(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Drop pairs whose larger bitmaps differ in more bits than similar sets differ in shingles."""
+    """Drop pairs whose scaled bitmaps differ in more bits than similar sets differ in shingles."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (np.frombuffer(b"".join(batch.column(k).to_pylist()), "<u8").reshape(-1, WIDE_BITMAP_WORDS) for k in (2, 3))
             sizes = [batch.column(k).to_numpy() for k in (4, 5)]
-            only = [np.bitwise_count(x & ~y).sum(axis=1, dtype=np.int64) for x, y in ((a, b), (b, a))]
-            overlap = np.minimum(sizes[0] - only[0], sizes[1] - only[1])
+            overlap = possible_overlap(batch.column(2), batch.column(3), *sizes)
             kept = pa.array(overlap * (100 + percent) >= (sizes[0] + sizes[1]) * percent)
             yield pa.RecordBatch.from_arrays([batch.column(k).filter(kept) for k in (0, 1)], ["set", "hub"])
 

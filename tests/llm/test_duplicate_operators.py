@@ -71,6 +71,19 @@ def test_jaccard_components(documents, copied_texts, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), want[i]) for i, s in enumerate(sets)}
 
 
+def test_scaled_bitmaps_never_understate_an_overlap():
+    numbers = np.random.default_rng(3)
+    sides = []
+    for sizes in ([0, 1, 40, 500, 500, 3000], [5, 1, 60, 500, 30, 2500]):
+        sets = [np.unique(numbers.integers(0, 4000, n)).astype(np.uint64) for n in sizes]
+        sides.append((sets, np.cumsum([0, *map(len, sets)])))
+    true = [len(np.intersect1d(a, b)) for a, b in zip(sides[0][0], sides[1][0])]
+    bitmaps = [jaccard_join.scaled_bitmaps(np.concatenate(sets), edges) for sets, edges in sides]
+    most = jaccard_join.possible_overlap(*bitmaps, *(np.diff(edges) for _, edges in sides))
+    assert (most >= true).all()
+    assert most[3] < 2 * true[3] + 60
+
+
 def test_one_document_stays_of_each_group(documents):
     kept = jaccard_join.one_document_per_group(documents(["a b c d e f", "a b c d e f", None, None, "z"])).collect()
     assert sorted(r.doc_id for r in kept) == [0, 2, 3, 4]
