@@ -25,7 +25,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     text = np.repeat(np.arange(len(counts)), counts)
     # A running polynomial over the words, so that every sequence length has hashes of its own.
     rolled = hashes.copy()
-    for k in range(1, words):
+    for k in range(1, min(words, len(hashes))):
         rolled[: len(hashes) - k] = mix(rolled[: len(hashes) - k]) * np.uint64(3) + hashes[k:]
     full = bounds[1:][text] - np.arange(len(text)) >= words
     values, owner = mix(rolled[full]), text[full]

@@ -10,6 +10,7 @@ import pytest
 
 from shift_analytics.llm import embedding_duplicates, jaccard_join, line_duplicates, repeated_bytes
 from shift_analytics.llm.components import connected_components
+from shift_analytics.llm.shingles import shingle_sets
 
 RANDOM = random.Random(7)
 VOCABULARY = [f"t{i}" for i in range(3000)]
@@ -71,6 +72,20 @@ def test_jaccard_components(documents, copied_texts, words, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), want[i]) for i, s in enumerate(sets)}
 
 
+@pytest.mark.parametrize("words", [4, 5])
+def test_shingles_of_a_single_short_text(words):
+    for n in range(7):
+        data = np.frombuffer(" ".join(VOCABULARY[:n]).encode() + b"\n", np.uint8)
+        values, edges = shingle_sets(data, np.array([0, len(data)]), words)
+        assert edges.tolist() == [0, len(values)] and len(values) == (max(1, n - words + 1) if n else 0)
+
+
+def test_a_partition_with_one_short_document(documents):
+    for n in range(1, 5):
+        rows = jaccard_join.near_duplicate_documents(documents([" ".join(VOCABULARY[:n])]).coalesce(1)).collect()
+        assert [(r.doc_id, r.n_shingles, r.component_id) for r in rows] == [(0, 1, 0)]
+
+
 def test_scaled_bitmaps_never_understate_an_overlap():
     numbers = np.random.default_rng(3)
     sides = []
