@@ -47,8 +47,6 @@ CHROME_WORDS = set(
     "comment comments respond reply replies disqus widget toolbar pagination pager".split()
 )
 ARTICLE = {"article", "main"}
-#: A text that is the same on so many pages of a host belongs to the template.
-TEMPLATE_PAGES = 20
 
 SLOT = "#"
 
@@ -185,9 +183,7 @@ def article_paths(packed: str) -> set[str]:
     """The paths whose text is the article, on pages of the host with this wrapper."""
     paths = {p: found for p, found in json.loads(packed)["paths"].items() if "!" not in p}
     inside = {p for p in paths if any(part.split(".")[0] in ARTICLE for part in p.split("/"))}
-    chosen = inside or set(paths)
-    varied = {p for p in chosen if paths[p][2] is None}
-    return {p for p in chosen if p in varied or not varied or paths[p][0] < TEMPLATE_PAGES}
+    return inside or set(paths)
 
 
 def _host(url: str = "url") -> F.Column:

@@ -105,6 +105,14 @@ def test_article_text_without_chrome(spark):
     assert found == {1: "Big title\nOne & two\nThree", 2: "a\nb", 3: "", 4: ""}
 
 
+def test_article_text_that_repeats_on_many_pages_of_a_host(spark):
+    body = [" ".join(WORDS[i % 20 :] * 3) for i in range(25)]
+    rows = [(i, "http://a.example/x", f"<article><h1>Same</h1><p>{b}</p><h2>Summary</h2></article>") for i, b in enumerate(body)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_text(pages).collect()}
+    assert found == {i: f"Same\n{b}\nSummary" for i, b in enumerate(body)}
+
+
 def test_wrapper_alignment():
     wrapper = page_text.align(page_text.fold_repeats(["ul", "li", "/li", "li", "/li", "/ul"]), ["ul", "(li /li)+", "/ul", "p"])
     assert wrapper == ["ul", "(li /li)+", "/ul", "p?"]
