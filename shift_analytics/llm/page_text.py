@@ -1,25 +1,20 @@
-"""Main text of web pages by wrappers inferred from the pages of each host.
+"""Main text of web pages, by the containers that each page puts its text in.
 
-The pages of a host share a template. Their tag streams are aligned one after
-another: what repeats becomes a repeated group, what some pages lack becomes
-optional, and text becomes a slot. The resulting union-free expression, with what
-its slots held, tells which containers carry the article on that host.
+Every page is read by itself: a passage that other pages of a site have too can
+belong to the article, so counts over a site's pages decide nothing. Tag streams
+can be folded and aligned to one union-free expression that describes a layout.
 """
 
 from __future__ import annotations
 
 import html
-import json
 import re
-from collections.abc import Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shift_analytics.llm.staging import stage
-
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(?P<raw>script|style|noscript|template|svg|iframe|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
@@ -141,102 +136,28 @@ def align(wrapper: list[str], stream: list[str]) -> list[str]:
     return merged
 
 
-class Wrapper:
-    """What is known of a host's pages: their expression, and pages, length and text of each path."""
-
-    def __init__(self) -> None:
-        self.expression: list[str] | None = None
-        self.paths: dict[str, list] = {}
-        self._aligned: set[tuple[str, ...]] = set()
-
-    def _cover(self, stream: list[str]) -> None:
-        key = tuple(stream)
-        if key not in self._aligned:
-            self._aligned.add(key)
-            self.expression = stream if self.expression is None else align(self.expression, stream)
-
-    def add_page(self, page: str) -> None:
-        stream, blocks = read_blocks(page)
-        self._cover(fold_repeats(stream))
-        texts: dict[str, list[str]] = {}
-        for path, text in blocks:
-            texts.setdefault(path, []).append(text)
-        for path, found in texts.items():
-            text = "\n".join(found)
-            self._add(path, 1, len(text), text[:200] if len(text) <= 200 else None)
-
-    def _add(self, path: str, pages: int, size: int, text: str | None) -> None:
-        known = self.paths.setdefault(path, [0, 0, text])
-        known[:] = [known[0] + pages, known[1] + size, text if known[2] == text else None]
-
-    def merge(self, packed: str) -> None:
-        other = json.loads(packed)
-        self._cover(other["expression"])
-        for path, found in other["paths"].items():
-            self._add(path, *found)
-
-    def pack(self) -> str:
-        return json.dumps({"expression": self.expression or [], "paths": self.paths}, ensure_ascii=False)
-
-
-def article_paths(packed: str) -> set[str]:
-    """The paths whose text is the article, on pages of the host with this wrapper."""
-    paths = {p: found for p, found in json.loads(packed)["paths"].items() if "!" not in p}
-    inside = {p for p in paths if any(part.split(".")[0] in ARTICLE for part in p.split("/"))}
-    return inside or set(paths)
+def article_text(page: str) -> str:
+    """The text blocks of the page's ``article`` and ``main`` elements, one a line, without what surrounds an article.
 
-
-def _host(url: str = "url") -> F.Column:
-    return F.coalesce(F.lower(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
-
-
-def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and ``wrapper`` of every host: each task aligns its own pages, then the results are aligned."""
-
-    def from_pages(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            wrappers: dict[str, Wrapper] = {}
-            for host, page in zip(part["host"], part["html"]):
-                wrappers.setdefault(host, Wrapper()).add_page(page)
-            yield pd.DataFrame({"host": list(wrappers), "wrapper": [w.pack() for w in wrappers.values()]})
-
-    def merge(rows: pd.DataFrame) -> pd.DataFrame:
-        wrapper = Wrapper()
-        for packed in sorted(rows["wrapper"]):
-            wrapper.merge(packed)
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [wrapper.pack()]})
-
-    found = pages.where(F.col("html").isNotNull()).select(_host().alias("host"), "html").mapInPandas(
-        from_pages, "host string, wrapper string"
-    )
-    some = found.groupBy("host", F.pmod(F.xxhash64("wrapper"), F.lit(64))).applyInPandas(
-        lambda rows: merge(rows), "host string, wrapper string"
-    )
-    return some.groupBy("host").applyInPandas(lambda rows: merge(rows), "host string, wrapper string")
+    A page that has no text in such elements gives all its blocks outside the surroundings.
+    """
+    blocks = [(path, text) for path, text in read_blocks(page)[1] if "!" not in path]
+    inside = [text for path, text in blocks if any(part.split(".")[0] in ARTICLE for part in path.split("/"))]
+    return "\n".join(inside or [text for _, text in blocks])
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text``, the article's blocks in page order, one a line, in place of ``html``.
 
-    Null and empty pages give an empty text. Pages without a readable host are
-    taken as one host's. Rows map one to one.
+    Null and empty pages give an empty text. Rows map one to one.
     """
-    wrappers = stage(infer_wrappers(pages), "wrappers").withColumnRenamed("host", "_host")
-    joined = pages.drop("text").withColumn("_page_host", _host()).join(wrappers, F.col("_page_host") == F.col("_host"), "left")
-    known: dict[str, set[str]] = {}
-
-    def article(page: str, wrapper: str) -> str:
-        if wrapper not in known:
-            known.clear()
-            known[wrapper] = article_paths(wrapper)
-        return "\n".join(text for path, text in read_blocks(page)[1] if path in known[wrapper])
 
     @F.pandas_udf("string")
-    def main_text(page: pd.Series, wrapper: pd.Series) -> pd.Series:
-        return pd.Series([article(p, w) if p and w else "" for p, w in zip(page, wrapper)], dtype=object)
+    def main_text(page: pd.Series) -> pd.Series:
+        return pd.Series([article_text(p) if p else "" for p in page], dtype=object)
 
     kept = [c for c in pages.columns if c not in ("html", "text")]
-    return joined.select(*kept, main_text("html", "wrapper").alias("text"))
+    return pages.select(*kept, main_text("html").alias("text"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,16 @@ def test_article_text_that_repeats_on_many_pages_of_a_host(spark):
     assert found == {i: f"Same\n{b}\nSummary" for i, b in enumerate(body)}
 
 
+def test_pages_of_one_host_with_unlike_layouts(spark):
+    rows = [
+        (1, None, "<article><p>a</article><div>side</div>"),
+        (2, None, "<div>b</div><p>c"),
+        (3, None, "<main> </main><nav>no</nav><div>d</div>"),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {1: "a", 2: "b\nc", 3: "d"}
+
+
 def test_wrapper_alignment():
     wrapper = page_text.align(page_text.fold_repeats(["ul", "li", "/li", "li", "/li", "/ul"]), ["ul", "(li /li)+", "/ul", "p"])
     assert wrapper == ["ul", "(li /li)+", "/ul", "p?"]
