@@ -5,7 +5,8 @@ substrings, so equal windows carry the same name wherever they stand. Neighbouri
 windows with one name form a segment. Only segments whose name occurs again can
 hold repeated windows: their suffixes are sorted, where prefix hashes and a binary
 search find how far two suffixes agree, and equal neighbours are verified byte by
-byte. Segments that are equal as a whole are sorted once.
+byte. Segments that are equal as a whole are sorted once. Where a name has too many
+bytes to sort in one task, its windows are counted by their digests instead.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from shift_analytics.llm.textbytes import PrefixHashes, chunks
 
 LENGTH = 200
 ANCHOR = 64
-#: Bytes of segments sorted at once. A name with more has its windows dealt out one by one.
+#: Bytes of segments sorted at once. The windows of a name with more are counted.
 SORTED_BYTES = 4_000_000
 
 
@@ -161,18 +162,17 @@ def _sort_segments(rows: pa.Table) -> pa.RecordBatch:
     data = np.frombuffer(b"".join(raw.to_pylist()), np.uint8)
     windows = np.diff(ends) - LENGTH + 1
     suffixes = np.repeat(ends[:-1] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-    groups = np.unique(rows.column("route").to_numpy(), return_inverse=True)[1]
+    groups = np.unique(rows.column("name").to_numpy(), return_inverse=True)[1]
     found = SuffixSort(data).repeated(suffixes, np.repeat(groups, windows))
     new = np.ones(len(found), bool)
     row = np.searchsorted(ends, found, "right") - 1
     new[1:] = (np.diff(found) > 1) | (np.diff(row) > 0)
     firsts = np.flatnonzero(new)
     lasts = np.append(firsts[1:], len(found)) - 1
-    shift = rows.column("shift").to_numpy()
     ranges: dict[int, list[dict[str, int]]] = {}
     for r, a, b in zip(row[firsts].tolist(), found[firsts].tolist(), found[lasts[: len(firsts)]].tolist()):
-        at = int(shift[r] - ends[r])
-        ranges.setdefault(r, []).append({"first": a + at, "last": b + at})
+        at = int(ends[r])
+        ranges.setdefault(r, []).append({"first": a - at, "last": b - at})
     kept = pa.array(list(ranges), pa.int64())
     return pa.RecordBatch.from_arrays(
         [
@@ -185,14 +185,14 @@ def _sort_segments(rows: pa.Table) -> pa.RecordBatch:
 
 
 def _sort_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sort segments, which come ordered by route, in portions that hold whole routes."""
+    """Sort segments, which come ordered by name, in portions that hold whole names."""
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
         for lo in range(0, len(batch), 2000):
             part = batch.slice(lo, 2000)
-            route = part.column("route").to_numpy()
-            last = int(np.searchsorted(route, route[-1]))
+            name = part.column("name").to_numpy()
+            last = int(np.searchsorted(name, name[-1]))
             if last and size > SORTED_BYTES or last and held and size + part.nbytes > 2 * SORTED_BYTES:
                 yield _sort_segments(pa.Table.from_batches([*held, part.slice(0, last)]))
                 held, size, part = [], 0, part.slice(last)
@@ -202,6 +202,23 @@ def _sort_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield _sort_segments(pa.Table.from_batches(held))
 
 
+def count_windows(segments: DataFrame) -> DataFrame:
+    """Ranges of repeated windows of each segment (``name``, ``content``, ``bytes``), whatever the size of a name.
+
+    Windows are counted before they are shuffled. Those found more than once are joined back to their segments, a join
+    that adaptive execution splits where one window is very common.
+    """
+    windows = segments.select(
+        "name", "content", "bytes", F.explode(F.sequence(F.lit(0), F.length("bytes") - LENGTH)).alias("at")
+    ).select("name", "content", "at", F.unhex(F.sha2(F.substring("bytes", F.col("at") + 1, F.lit(LENGTH)), 256)).alias("digest"))
+    repeated = windows.groupBy("digest").count().where("count > 1").select("digest")
+    return (
+        windows.join(repeated, "digest")
+        .groupBy("name", "content")
+        .agg(F.collect_list(F.struct(F.col("at").alias("first"), F.col("at").alias("last"))).alias("ranges"))
+    )
+
+
 def repeated_ranges(keyed: DataFrame) -> DataFrame:
     """Byte ranges of each text (by ``text_key``) that strings occurring elsewhere too cover."""
     segments = keyed.select("text_key", "text").mapInArrow(_segment_batches, _SEGMENT)
@@ -227,22 +244,13 @@ def repeated_ranges(keyed: DataFrame) -> DataFrame:
     pieces = texts.join(unsettled, "text_key").select("raw", F.explode("cut").alias("cut")).select(
         "cut.name", "cut.content", "cut.hot", F.expr("substring(raw, cut.start + 1, cut.windows + 199)").alias("bytes")
     )
-    whole = F.array(F.struct(F.lit(0).alias("shift"), F.col("bytes").alias("bytes")))
-    single = F.transform(
-        F.sequence(F.lit(0), F.length("bytes") - LENGTH),
-        lambda i: F.struct(i.alias("shift"), F.substring("bytes", i + 1, F.lit(LENGTH)).alias("bytes")),
-    )
-    dealt = pieces.select(
-        "name", "content", "hot", F.explode(F.when(F.col("hot"), single).otherwise(whole)).alias("piece")
-    ).select(
-        F.when(F.col("hot"), F.xxhash64("piece.bytes")).otherwise(F.col("name")).alias("route"), "name", "content", "piece.*"
-    )
     found = (
-        dealt.repartition("route")
-        .sortWithinPartitions("route")
+        pieces.where("NOT hot")
+        .select("name", "content", "bytes")
+        .repartition("name")
+        .sortWithinPartitions("name")
         .mapInArrow(_sort_batches, _FOUND)
-        .groupBy("name", "content")
-        .agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
+        .unionByName(count_windows(pieces.where("hot")))
     )
     everything = F.array(F.struct(F.lit(0).alias("first"), (F.col("one.windows") - 1).alias("last")))
     ranges = (

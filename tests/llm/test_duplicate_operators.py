@@ -136,6 +136,18 @@ def test_repeated_bytes(documents, copied_texts, monkeypatch, sorted_bytes):
         assert (bytes(row.kept), row.n_bytes, row.n_removed, row.n_spans) == (kept, len(raw), sum(gone), spans)
 
 
+def test_windows_of_a_common_name_are_counted_before_they_meet(spark):
+    shared = " ".join(sentence(60)).encode()[:200]
+    segments = [bytes([65 + i % 26, 65 + i // 26]) + shared + bytes([97 + i % 26]) for i in range(300)]
+    rows = [(7, i, bytearray(s)) for i, s in enumerate(segments)]
+    found = repeated_bytes.count_windows(spark.createDataFrame(rows, "name long, content long, bytes binary"))
+    times = Counter(s[i : i + 200] for s in segments for i in range(len(s) - 199))
+    want = {i: [k for k in range(len(s) - 199) if times[s[k : k + 200]] > 1] for i, s in enumerate(segments)}
+    assert {r.content: sorted(x.first for x in r.ranges) for r in found.collect()} == want
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "partial_count" in plan and "MapInArrow" not in plan
+
+
 def test_embedding_links(spark):
     numbers = np.random.default_rng(3)
     centres = numbers.normal(size=(5, 16))
