@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -134,6 +135,33 @@ def test_licences(documents):
     assert found == {0: ["MIT"], 1: [], 2: [], 3: ["Apache-2.0"]}
 
 
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        (
+            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+            "Public License as published by the Free Software Foundation, either version 3 of the License, or later.",
+            ["GPL-3.0"],
+        ),
+        ("Licensed under CC BY-ND 4.0", ["CC-BY-ND-4.0"]),
+        ("Licensed under CC BY 4.0", ["CC-BY-4.0"]),
+        ("Licensed under the Apache License, Version 1.1", []),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"]),
+        ("// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT\nint x;", ["GPL-2.0", "MIT"]),
+    ],
+)
+def test_licence_notices_and_their_variants(text, names):
+    assert [n["license"] for n in licenses.find_licenses(f"Some words first. {text} And more after it.")] == names
+
+
+def test_full_licence_texts():
+    for file in (Path(licenses.__file__).parent / "license_texts").iterdir():
+        words = file.read_text("utf-8").split()
+        del words[50::50]  # an edited copy
+        found = licenses.find_licenses(f"Some words first. {' '.join(words)} And more after it.")
+        assert [n["license"] for n in found] == [file.stem]
+
+
 def test_patience_alignment():
     a, b = "a b c d x e f".split(), "b c y d e e f".split()
     pairs = licenses.patience_align(a, b)
