@@ -91,6 +91,8 @@ class PieceEncoder:
             self.db.register("given", rows)
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
             self.db.unregister("given")
+        #: The bytes of each token, for pieces that are one token: nothing is left to put in order.
+        self.of_token = dict(self.db.sql("SELECT token, unhex(hex) FROM vocabulary").fetchall())
         self.words: dict[str, tuple[bytes, bytes]] = {}
 
     def encode_pieces(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
@@ -119,9 +121,9 @@ class PieceEncoder:
     def learn(self, words: Iterable[str]) -> None:
         """Remember the tokens and decoded bytes of each word."""
         split = {word: [p.encode() for p in _SPLIT.findall(word)] for word in words}
-        known = {p: np.int32(self.ranks[p]).tobytes() for ps in split.values() for p in ps if p in self.ranks}
+        known = {p: self.ranks[p] for ps in split.values() for p in ps if p in self.ranks}
         new = list({p for ps in split.values() for p in ps if p not in known})
-        encoded = {p: (ids, p) for p, ids in known.items()} | dict(zip(new, self.encode_pieces(new)))
+        encoded = {p: (np.int32(i).tobytes(), self.of_token[i]) for p, i in known.items()} | dict(zip(new, self.encode_pieces(new)))
         for word, pieces in split.items():
             parts = [encoded[p] for p in pieces]
             self.words[word] = parts[0] if len(parts) == 1 else tuple(b"".join(x) for x in zip(*parts))

@@ -75,6 +75,12 @@ def test_tokens_equal_the_tiktoken_library(encoder):
         assert decoded == text.encode()
 
 
+def test_decoded_bytes_come_from_the_token_ids():
+    encoder = tokenization.PieceEncoder(tokenization.read_ranks())
+    encoder.ranks[b" a"] = encoder.ranks[b"b"]  # a wrong id must show in the decoded bytes
+    assert encoder.encode(["x a"])[0][1] == b"xb"
+
+
 def test_tokenize_keeps_other_columns(documents):
     rows = tokenization.tokenize(documents(["a b", None]), tokenization.read_ranks()).collect()
     assert bytes(rows[0].decoded) == b"a b" and rows[0].items == "y" and rows[1].token_ids == []
