@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shift_analytics.llm.staging import bound_batches
 from shift_analytics.llm.textbytes import PrefixHashes, chunks
 
 WINDOW = 16
@@ -34,6 +35,9 @@ FILTER_BITS = 2048
 HASHES = 5
 FILTER_FEATURES = 160
 
+#: Texts worked on together; the arrays of a step take about a hundred times as much.
+CHUNK_BYTES = 500_000
+
 # c * log2(c) for each number of equal bytes in a window, in whole millionths: sums are exact in any order.
 _TERMS = np.array([round(c * np.log2(c) * 1e6) if c else 0 for c in range(WINDOW + 1)], np.int64)
 _GAINS = np.diff(_TERMS)
@@ -74,12 +78,13 @@ def entropy_counts(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(LEVELS, np.int64)
         for batch in batches:
-            for _, _, data, offsets in chunks(batch.column(0)):
+            for _, _, data, offsets in chunks(batch.column(0), CHUNK_BYTES):
                 levels = entropy_levels(data)
                 total += np.bincount(levels[_inside(offsets, len(levels))], minlength=LEVELS)
         found = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["level", "n"])
 
+    bound_batches(documents.sparkSession)
     return documents.select("text").mapInArrow(count, "level long, n long").groupBy("level").agg(F.sum("n").alias("n"))
 
 
@@ -156,7 +161,7 @@ def fingerprint(ranks: np.ndarray) -> Callable[[Column | str], Column]:
     @F.pandas_udf(T.StringType())
     def digest(texts: pd.Series) -> pd.Series:
         column = pa.array(texts, pa.large_string(), from_pandas=True)
-        found = [d for _, _, data, offsets in chunks(column) for d in digests(data, offsets, ranks)]
+        found = [d for _, _, data, offsets in chunks(column, CHUNK_BYTES) for d in digests(data, offsets, ranks)]
         return pd.Series(found, texts.index, dtype=object)
 
     return digest

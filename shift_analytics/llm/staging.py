@@ -6,6 +6,7 @@ files instead of recomputing everything before them.
 
 from __future__ import annotations
 
+import gc
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,17 @@ def shared_folder(spark: SparkSession) -> str:
     return (base or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Python workers get at most 8 MB at a time, however long the texts in their rows are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of DataFrames that nothing refers to any more."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to a new folder of the shared folder and return a reader of it.
 
