@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shift_analytics.llm.components import connected_components
-from shift_analytics.llm.staging import stage
-from shift_analytics.llm.textbytes import LOWER, PrefixHashes, chunks, word_bounds
+from shift_analytics.llm.staging import bound_batches, release_shuffles, stage
+from shift_analytics.llm.textbytes import LOWER, chunks, mix, word_bounds
 
 #: Words in the longest phrase, so in an edge of the graph.
 LONGEST = 4
@@ -31,7 +31,7 @@ LEAST_COUNT = 30
 CONTAINED_PERCENT = 80
 TOP = 2000
 #: Bytes of text whose phrases are counted together in one step of a task.
-BUCKET_BYTES = 3_000_000
+BUCKET_BYTES = 2_000_000
 
 #: Pieces of text end at these; they, spaces and tabs separate words.
 PIECE_ENDS = np.zeros(256, bool)
@@ -48,8 +48,9 @@ def _gather(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[
     """The given slices of ``data`` one after another, and their offsets."""
     offsets = np.zeros(len(starts) + 1, np.int64)
     np.cumsum(lengths, out=offsets[1:])
-    index = np.arange(offsets[-1])
-    index += np.repeat(starts - offsets[:-1], lengths)
+    small = np.int32 if len(data) + offsets[-1] < 2**31 else np.int64
+    index = np.repeat((starts - offsets[:-1]).astype(small), lengths)
+    index += np.arange(offsets[-1], dtype=small)
     return data[index], offsets
 
 
@@ -88,34 +89,38 @@ def edges(data: np.ndarray) -> pa.Array:
     return _strings(*_gather(spaced, at[place], at[place + LONGEST] - 1 - at[place]))
 
 
-def _parcels(langs: pa.Array, phrases: pa.Array, counts: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
-    """Counted phrases packed by language and bucket."""
+def _buckets(data: np.ndarray, offsets: np.ndarray, buckets: int) -> np.ndarray:
+    """A bucket for each string, by its length and the eight bytes at its start, middle and end."""
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eight = np.ndarray(len(data) + 1, np.uint64, padded, strides=(1,))
+    rest = np.maximum(lengths - 8, 0)
+    mask = np.uint64(2**64 - 1) >> (8 * (8 - np.minimum(np.maximum(lengths, 1), 8))).astype(np.uint64)
+    value = lengths.astype(np.uint64)
+    for at in (starts, starts + rest // 2, starts + rest):
+        value = mix(value + (eight[at] & mask))
+    return (value % np.uint64(buckets)).astype(np.int64)
+
+
+def _parcels(lang: str, phrases: pa.Array, counts: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Counted phrases of one language, packed by bucket."""
     if not len(phrases):
         return
-    data, offsets = _parts(phrases)
-    names = pc.dictionary_encode(langs, null_encoding="encode")
-    bucket = (PrefixHashes(data).of(offsets[:-1], offsets[1:]) % np.uint64(buckets)).astype(np.int64)
-    key = names.indices.to_numpy() * buckets + bucket
-    order = np.argsort(key, kind="stable")
-    key, counts = key[order], counts[order]
-    data, offsets = _gather(data, offsets[:-1][order], np.diff(offsets)[order])
-    edges = np.flatnonzero(np.diff(key, prepend=-1, append=-1))
+    bucket = _buckets(*_parts(phrases), buckets)
+    order = np.argsort(bucket, kind="stable")
+    bucket, counts = bucket[order], counts[order]
+    data, offsets = _parts(phrases.take(pa.array(order)))
+    edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
     codec = pa.Codec("zstd", 1)
-    rows = []
+    parcels = []
     for lo, hi in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        raw = b"".join((
-            np.diff(offsets[lo : hi + 1]).tobytes(), counts[lo:hi].tobytes(), data[offsets[lo] : offsets[hi]].tobytes()
-        ))
-        head = np.array([hi - lo, len(raw)], np.int64).tobytes()
-        rows.append((names.dictionary[key[lo] // buckets].as_py(), int(key[lo] % buckets), head + codec.compress(raw, asbytes=True)))
-    yield _batch(*(list(c) for c in zip(*rows)))
-
-
-def _batch(langs: list, buckets: list, parcels: list) -> pa.RecordBatch:
-    none = [None] * len(langs)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(langs, pa.string()), pa.array(buckets, pa.int32()), pa.array(parcels, pa.binary()),
-         pa.array(none, pa.string()), pa.array(none, pa.int64())],
+        lengths = np.diff(offsets[lo : hi + 1])
+        raw = b"".join((lengths.tobytes(), counts[lo:hi].tobytes(), data[offsets[lo] : offsets[hi]].tobytes()))
+        parcels.append(np.array([hi - lo, len(raw)], np.int64).tobytes() + codec.compress(raw, asbytes=True))
+    n = len(parcels)
+    yield pa.RecordBatch.from_arrays(
+        [pa.repeat(lang, n), pa.array(bucket[edges[:-1]], pa.int32()), pa.array(parcels, pa.binary()),
+         pa.nulls(n, pa.string()), pa.nulls(n, pa.int64())],
         ["lang", "bucket", "parcel", "phrase", "count"],
     )
 
@@ -136,8 +141,7 @@ def _count_edges(buckets: int):
             for lang in pc.unique(langs):
                 for _, _, data, _ in chunks(batch.filter(pc.equal(langs, lang)).column("text")):
                     found = edges(data).value_counts()
-                    names = pa.repeat(lang, len(found))
-                    yield from _parcels(names, found.field(0), found.field(1).to_numpy(), buckets)
+                    yield from _parcels(lang.as_py(), found.field(0), found.field(1).to_numpy(), buckets)
 
     return count
 
@@ -145,64 +149,52 @@ def _count_edges(buckets: int):
 def _sum_phrases(least: int, buckets: int, words: int):
     """Totals of phrases of ``words`` words: the common ones, and the flow into phrases a word shorter."""
 
-    def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
-        """Parcels in groups that share no bucket with each other."""
-        bucket, langs, opened, size = None, [], [], 0
+    def whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, list]]:
+        """Parcels by language, in groups that share no bucket with each other."""
+        bucket, opened, size = None, {}, 0
         for batch in batches:
             for lang, b, parcel in zip(*(batch.column(i) for i in range(3))):
                 if b.as_py() != bucket and size > BUCKET_BYTES:
-                    yield langs, opened
-                    langs, opened, size = [], [], 0
+                    yield opened
+                    opened, size = {}, 0
                 bucket = b.as_py()
-                langs.append(lang.as_py())
-                opened.append(_open(parcel.as_py()))
-                size += len(opened[-1][2])
+                found = _open(parcel.as_py())
+                opened.setdefault(lang.as_py(), []).append(found)
+                size += len(found[2])
         if opened:
-            yield langs, opened
+            yield opened
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for langs, opened in whole_buckets(batches):
-            lengths, counts, data = (np.concatenate(x) for x in zip(*opened))
-            offsets = np.append(0, np.cumsum(lengths))
-            lang = pa.array(langs, pa.string()).take(pa.array(np.repeat(np.arange(len(opened)), [len(x[0]) for x in opened])))
-            summed = _summed(lang, _strings(data, offsets), counts)
-            lang, phrase, counts = summed["lang"].combine_chunks(), summed["phrase"].combine_chunks(), summed["count_sum"].to_numpy()
-            data, offsets = _parts(phrase)
-            ended = np.append(0, np.cumsum(data == END))[offsets]
-            common = pa.array((counts >= least) & (np.diff(ended) == 0))
-            n = pc.sum(common).as_py() or 0
-            yield pa.RecordBatch.from_arrays(
-                [lang.filter(common), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()),
-                 phrase.filter(common).cast(pa.large_string()).cast(pa.string()), pa.array(counts).filter(common)],
-                ["lang", "bucket", "parcel", "phrase", "count"],
-            )
-            if words == 1:
-                yield _totals(lang, counts)
-            else:
-                spaces = np.flatnonzero(data == 32)
-                last = spaces[np.searchsorted(spaces, offsets[1:]) - 1]
-                shorter = _summed(lang, _strings(*_gather(data, offsets[:-1], last - offsets[:-1])), counts)
-                yield from _parcels(
-                    shorter["lang"].combine_chunks(), shorter["phrase"].combine_chunks(), shorter["count_sum"].to_numpy(), buckets
-                )
+        for group in whole_buckets(batches):
+            for lang, opened in group.items():
+                lengths, counts, data = (np.concatenate(x) for x in zip(*opened))
+                phrase, counts = _summed(_strings(data, np.append(0, np.cumsum(lengths))), counts)
+                data, offsets = _parts(phrase)
+                ended = np.append(0, np.cumsum(data == END, dtype=np.int32))[offsets]
+                common = np.flatnonzero((counts >= least) & (np.diff(ended) == 0))
+                yield _counted(lang, phrase.take(pa.array(common)).cast(pa.large_string()), counts[common])
+                if words == 1:  # all words of a language, as the count of an empty phrase
+                    yield _counted(lang, pa.array([""]), counts.sum(keepdims=True))
+                else:
+                    spaces = np.flatnonzero(data == 32)
+                    last = spaces[np.searchsorted(spaces, offsets[1:]) - 1]
+                    yield from _parcels(lang, *_summed(_strings(*_gather(data, offsets[:-1], last - offsets[:-1])), counts), buckets)
 
     return total
 
 
-def _totals(lang: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
-    """All words of each language, as the count of an empty phrase."""
-    table = pa.table({"lang": lang, "count": pa.array(counts)}).group_by("lang", use_threads=False).aggregate([("count", "sum")])
-    n = len(table)
+def _counted(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    n = len(phrases)
     return pa.RecordBatch.from_arrays(
-        [table["lang"].combine_chunks(), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()),
-         pa.array([""] * n, pa.string()), table["count_sum"].combine_chunks()],
+        [pa.repeat(lang, n), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), phrases.cast(pa.string()), pa.array(counts)],
         ["lang", "bucket", "parcel", "phrase", "count"],
     )
 
 
-def _summed(lang: pa.Array, phrase: pa.Array, counts: np.ndarray) -> pa.Table:
-    table = pa.table({"lang": lang, "phrase": phrase, "count": pa.array(counts)})
-    return table.group_by(["lang", "phrase"], use_threads=False).aggregate([("count", "sum")])
+def _summed(phrases: pa.Array, counts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Equal phrases as one, with the sum of their counts (exact below 2**53)."""
+    found = phrases.dictionary_encode()
+    return found.dictionary, np.bincount(found.indices, counts, len(found.dictionary)).astype(np.int64)
 
 
 def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
@@ -212,6 +204,7 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
     Phrases don't cross the ends of pieces, and A-Z are lower-cased. Null texts are
     read as empty, and a null language as ``und``. Repeated rows count each time.
     """
+    bound_batches(documents.sparkSession)
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = min(size // BUCKET_BYTES + 1, 2**31 - 1)
@@ -223,6 +216,8 @@ def phrase_counts(documents: DataFrame, least: int = LEAST_COUNT) -> DataFrame:
         common = table.where("phrase IS NOT NULL").select("lang", "phrase", F.when(F.col("phrase") == "", 0).otherwise(words).alias("words"), "count")
         found = common if found is None else found.unionByName(common)
         parcels = table.where("parcel IS NOT NULL")
+        del dealt
+        release_shuffles(documents.sparkSession)
     return found
 
 
