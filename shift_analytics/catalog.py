@@ -15,8 +15,10 @@ from shift_analytics.plans import (
     file_reports,
     insights,
     log_audits,
+    reruns,
     stored_reports,
     upload_reports,
+    workforce,
 )
 from shift_analytics.streaming import live_reports
 
@@ -28,6 +30,8 @@ _MODULES = (
     log_audits,
     upload_reports,
     stored_reports,
+    reruns,
+    workforce,
     insights,
     live_reports,
 )

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shift_analytics.functions.times import format_duration, format_time_of_day
 
-# Stands for a comma between fields while a line is split; it does not occur in text.
-FIELD_SEPARATOR = "\x1f"
+# A comma and the field after it: quoted up to the next comma or the end, else without commas.
+CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
 
 DOWNTIME_LABEL_SEPARATOR = "---"
 TOP_DOWNTIMES_SEPARATOR = "   "
@@ -33,19 +33,11 @@ def unquote_csv_field(field: Column) -> Column:
 def csv_fields(line: Column | str) -> Column:
     """Split one CSV line into its unquoted fields (empty fields stay ``''``).
 
-    A trailing comma yields one extra empty field; quoted commas do not split.
-    Cut at its double quotes, a line has text outside quotes in every other piece,
-    counted from the end, where an unclosed quote doesn't matter.
+    A field is in quotes only if it begins and ends with one; commas in it don't split.
+    Any other quote is an ordinary character, as in ``5" pipe rack``. A trailing comma
+    yields one extra empty field.
     """
-    pieces = F.split(_col(line), '"', -1)
-
-    def mark(outside: int) -> Column:
-        comma = lambda piece: F.replace(piece, F.lit(","), F.lit(FIELD_SEPARATOR))
-        return F.transform(pieces, lambda piece, i: F.when(i % 2 == outside, comma(piece)).otherwise(piece))
-
-    marked = F.when(F.size(pieces) % 2 == 1, mark(0)).otherwise(mark(1))
-    raw = F.split(F.array_join(marked, '"'), FIELD_SEPARATOR, -1)
-    return F.transform(raw, unquote_csv_field)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), _col(line)), F.lit(CSV_FIELD), F.lit(1)), unquote_csv_field)
 
 
 def contains_hour_text(text: Column | str, hour: int) -> Column:

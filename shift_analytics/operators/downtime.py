@@ -89,10 +89,12 @@ def downtime_columns(
     bounds: DataFrame,
     summary: DataFrame,
     keys: Sequence[str],
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """DOWNTIME columns for workers with bounds, attaching their downtime summary.
 
-    ``bounds`` holds ``start_ts`` and ``finish_ts`` per key. A worker without
+    ``bounds`` holds ``start_ts`` and ``finish_ts`` per key, and the columns
+    ``carried`` over. A worker without
     qualifying gaps keeps null ``DT_Sum`` and ``DT_Count`` and an empty
     ``Top_DTs``.
     """
@@ -102,7 +104,7 @@ def downtime_columns(
     condition = [bounds[k].eqNullSafe(summary[k]) for k in keys]
     joined = bounds.join(summary, condition, "left")
     return joined.select(
-        *[bounds[k] for k in keys],
+        *[bounds[k] for k in (*keys, *carried)],
         format_time_of_day("start_ts").alias("Start"),
         format_time_of_day("finish_ts").alias("Finish"),
         format_duration(seconds_between("start_ts", "finish_ts")).alias("Time"),

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shift_analytics.functions.times import (
@@ -82,9 +82,28 @@ def figures_from_aggregates(aggregates: DataFrame, batch_cols: Sequence[str]) ->
     )
 
 
-def productivity_report(rows: DataFrame, batch_cols: Sequence[str] = ()) -> DataFrame:
-    """FIGURES per batch: counts by activity and clock hour, and movements per hour."""
-    return figures_from_aggregates(worker_aggregates(rows, batch_cols), batch_cols)
+def with_report_date(workers: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
+    """Add ``report_date``: the day on which the batch's first worker by name starts.
+
+    ``workers`` has one row for each worker, with ``Figures`` or only active workers.
+    Workers without a name or a time don't date a report.
+    """
+    dated = F.col("username").isNotNull() & F.col("start_ts").isNotNull()
+    if "Figures" in workers.columns:
+        dated &= F.col("Figures") > 0
+    first = F.min(F.when(dated, F.struct("username", "start_ts"))).over(Window.partitionBy(*batch_cols))
+    return workers.withColumn("report_date", F.to_date(first["start_ts"]))
+
+
+def productivity_report(rows: DataFrame, batch_cols: Sequence[str] = (), dated: bool = False) -> DataFrame:
+    """FIGURES per batch: counts by activity and clock hour, and movements per hour.
+
+    With ``dated``, each row has its batch's ``report_date`` after the batch columns.
+    """
+    aggregates = worker_aggregates(rows, batch_cols)
+    if dated:
+        return figures_from_aggregates(with_report_date(aggregates, batch_cols), [*batch_cols, "report_date"])
+    return figures_from_aggregates(aggregates, batch_cols)
 
 
 def active_bounds(rows: DataFrame, batch_cols: Sequence[str]) -> DataFrame:
@@ -124,8 +143,12 @@ def downtime_report(
     tolerance_s: int = DEFAULT_TOLERANCE_SECONDS,
     top_k: int = DEFAULT_TOP_K,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    dated: bool = False,
 ) -> DataFrame:
-    """DOWNTIME per batch: start, finish, span and idle gaps longer than the tolerance."""
+    """DOWNTIME per batch: start, finish, span and idle gaps longer than the tolerance.
+
+    With ``dated``, each row has its batch's ``report_date`` after the batch columns.
+    """
     keys = [*batch_cols, "username"]
     # DOWNTIME has no row for a null name; dropping those rows once, before
     # both branches, keeps the branches' inputs identical (one shared scan).
@@ -133,8 +156,11 @@ def downtime_report(
     summary = downtime_summary(
         qualifying_gaps(worker_gaps(named, batch_cols, slice_seconds), tolerance_s), keys, top_k
     )
-    out = downtime_columns(active_bounds(named, batch_cols), summary, keys)
-    return out.withColumnRenamed("username", "Name").select(*batch_cols, *DOWNTIME_COLUMNS)
+    bounds, date = active_bounds(named, batch_cols), ["report_date"] if dated else []
+    if dated:
+        bounds = with_report_date(bounds, batch_cols)
+    out = downtime_columns(bounds, summary, keys, date)
+    return out.withColumnRenamed("username", "Name").select(*batch_cols, *date, *DOWNTIME_COLUMNS)
 
 
 def combined_report(
@@ -143,15 +169,21 @@ def combined_report(
     tolerance_s: int = DEFAULT_TOLERANCE_SECONDS,
     top_k: int = DEFAULT_TOP_K,
     slice_seconds: int = DEFAULT_SLICE_SECONDS,
+    dated: bool = False,
 ) -> DataFrame:
     """FIGURES with the DOWNTIME columns attached: one wide row per worker.
 
+    With ``dated``, each row has its batch's ``report_date`` after the batch columns.
+
     Workers without a DOWNTIME row (null name, or no readable time) get null
     DOWNTIME columns. Both tables come from one shared aggregate.
     """
     keys = [*batch_cols, "username"]
     aggregates = worker_aggregates(rows, batch_cols)
-    figures = figures_from_aggregates(aggregates, batch_cols)
+    date = ["report_date"] if dated else []
+    figures = figures_from_aggregates(
+        with_report_date(aggregates, batch_cols) if dated else aggregates, [*batch_cols, *date]
+    )
     # The name test is phrased through the aggregate's own output so that it
     # stays above the aggregate; the gap branch keeps null names, which the
     # null-safe join never matches. Both branches then read identical rows and
@@ -170,7 +202,7 @@ def combined_report(
     condition = [figures[k].eqNullSafe(downtime[k]) for k in join_keys]
     joined = figures.join(downtime, condition, "left")
     return joined.select(
-        *[figures[k] for k in batch_cols],
+        *[figures[k] for k in (*batch_cols, *date)],
         *[figures[c] for c in FIGURES_COLUMNS],
         *[downtime[c] for c in DOWNTIME_COLUMNS[1:]],
     )

@@ -265,23 +265,21 @@ def file_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- the report tables -----------------------------------------------------
 
 
-def _written_by_report_date(report: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """Write a per-file report under each file's report date, sorted by worker; the table read back."""
-    dates = batch.report_dates(batch.active_bounds(rows, FILE), FILE).select("file_name", "report_date")
-    dated = report.join(dates, "file_name", "left")
-    return written(dated, name, ["report_date"], ["file_name", "Name"]).select(*report.columns)
+def _written_by_report_date(report: DataFrame, name: str) -> DataFrame:
+    """Write a dated per-file report by report date, sorted by worker; the table read back without the date."""
+    return written(report, name, ["report_date"], ["file_name", "Name"]).drop("report_date")
 
 
 def file_productivity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """FIGURES for every landed export file, written by report date and read back."""
-    rows = report_rows(spark, data_dir)
-    return _written_by_report_date(batch.productivity_report(rows, FILE), rows, "file_figures")
+    report = batch.productivity_report(report_rows(spark, data_dir), FILE, dated=True)
+    return _written_by_report_date(report, "file_figures")
 
 
 def file_downtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """DOWNTIME for every landed export file, tolerance ten minutes, written by report date and read back."""
-    rows = report_rows(spark, data_dir)
-    return _written_by_report_date(batch.downtime_report(rows, FILE), rows, "file_downtime")
+    report = batch.downtime_report(report_rows(spark, data_dir), FILE, dated=True)
+    return _written_by_report_date(report, "file_downtime")
 
 
 def combined_worker_report(spark: SparkSession, data_dir: str) -> DataFrame:

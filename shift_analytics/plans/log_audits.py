@@ -77,7 +77,7 @@ def unparsed_dates_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_miss_activity_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movement types that miss a counted activity only by case or surrounding spaces."""
     log = movement_log(spark, data_dir)
-    folded = F.lower(F.regexp_replace("movement_type", r"^\s+|\s+$", ""))
+    folded = F.lower(F.trim("movement_type"))
     intended = F.lit(None).cast("string")
     for value in reversed(COUNTED_ACTIVITIES):
         intended = F.when(folded == value.lower(), F.lit(value)).otherwise(intended)
@@ -195,15 +195,11 @@ def activity_mix_by_site_week(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def country_week_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counted movements by country, site and ISO week, with subtotals and a grand total.
-
-    ``sites`` lists warehouses, a table bounded by the number of buildings, so
-    it is broadcast rather than shuffled.
-    """
+    """Counted movements by country, site and ISO week, with subtotals and a grand total."""
     sites = read_table(spark, data_dir, "sites").select("site", "country")
     rows = (
         _counted_timed(spark, data_dir)
-        .join(F.broadcast(sites), "site")
+        .join(sites, "site")
         .withColumn("week_start", week_start(F.to_date("ts")))
     )
     return rows.rollup("country", "site", "week_start").agg(

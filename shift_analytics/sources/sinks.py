@@ -105,32 +105,52 @@ def upsert_partitions(
     remove_staging(spark, staging)
 
 
-def replace_group_rows(
+def replace_groups(
     spark: SparkSession,
     rows: DataFrame,
     path: str,
-    group_col: str,
+    groups: DataFrame,
     partition_col: str,
-) -> None:
-    """Make ``rows`` the only rows of their groups (e.g. files) in the table.
+    sort_cols: Sequence[str] = (),
+) -> DataFrame:
+    """Make ``rows`` the only rows that ``groups`` (e.g. files) have in the table.
 
-    Rewrites the partitions that ``rows`` go to and those where their groups were
-    before; rows of other groups stay. A partition that loses its last row keeps
-    one row without a group, which :func:`read_groups` leaves out.
+    ``groups`` holds the key columns of every group to replace; one that has no ``rows``
+    any more is cleared. Only partitions that hold or get rows of these groups are
+    rewritten, each file of them in the order of ``sort_cols``; other groups' rows stay. A
+    partition that loses its last row keeps one row without a group, which
+    :func:`read_groups` leaves out. Returns the partition values touched.
     """
-    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-    rows = stage(rows, f"{staging}/rows")
+    keys = groups.columns
+    work = shared_workspace(spark, "replaced_groups")
+    rows = stage(rows, f"{work}/rows")
+    groups = stage(groups.distinct(), f"{work}/groups")
+    touched = rows.select(partition_col)
     merged = rows
     if table_exists(spark, path):
-        table = spark.read.parquet(path)
-        before = _matching(table, rows, [group_col], "left_semi").select(partition_col)
-        touched = rows.select(partition_col).unionByName(before).distinct()
-        others = _matching(_matching(table, touched, [partition_col], "left_semi"), rows, [group_col], "left_anti")
-        kept = stage(rows.unionByName(others.select(*rows.columns)), f"{staging}/kept")
+        table = spark.read.schema(rows.schema).parquet(path)
+        before = _matching(table, groups, keys, "left_semi").select(partition_col)
+        touched = stage(touched.unionByName(before).distinct(), f"{work}/touched")
+        others = _matching(_matching(table, touched, [partition_col], "left_semi"), groups, keys, "left_anti")
+        kept = stage(rows.unionByName(others.where(F.col(keys[0]).isNotNull())), f"{work}/kept")
         emptied = _matching(touched, kept, [partition_col], "left_anti")
-        merged = stage(kept.unionByName(emptied, allowMissingColumns=True), f"{staging}/merged")
-    write_partitioned(merged, path, [partition_col])
-    remove_staging(spark, staging)
+        merged = kept.unionByName(emptied, allowMissingColumns=True)
+    write_partitioned(merged, path, [partition_col], sort_cols=sort_cols)
+    touched = stage(touched.distinct(), f"{work}/partitions")
+    for name in ("rows", "kept"):
+        remove_staging(spark, f"{work}/{name}")
+    return touched
+
+
+def replace_group_rows(
+    spark: SparkSession,
+    rows: DataFrame,
+    path: str,
+    group_col: str,
+    partition_col: str,
+) -> None:
+    """:func:`replace_groups` for the groups that ``rows`` hold."""
+    replace_groups(spark, rows, path, rows.select(group_col), partition_col)
 
 
 def read_groups(spark: SparkSession, path: str, group_col: str) -> DataFrame:

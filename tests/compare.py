@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 import pandas as pd
 
-TABLES = ("movements", "upload_lines", "report_requests", "sites")
+TABLES = ("movements", "resent_movements", "upload_lines", "report_requests", "sites")
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
