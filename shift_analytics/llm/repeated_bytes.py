@@ -19,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shift_analytics.llm.staging import stage
+from shift_analytics.llm.staging import bound_batches, stage
 from shift_analytics.llm.textbytes import PrefixHashes, chunks
 
 LENGTH = 200
 ANCHOR = 64
-#: Bytes of segments sorted at once. The windows of a name with more are counted.
+#: Bytes of segments sorted at once, unless one name has more.
+PORTION_BYTES = 1_000_000
+#: The windows of a name with more bytes are counted.
 SORTED_BYTES = 4_000_000
 
 
@@ -189,11 +191,11 @@ def _sort_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     held: list[pa.RecordBatch] = []
     size = 0
     for batch in batches:
-        for lo in range(0, len(batch), 2000):
-            part = batch.slice(lo, 2000)
+        for lo in range(0, len(batch), 500):
+            part = batch.slice(lo, 500)
             name = part.column("name").to_numpy()
             last = int(np.searchsorted(name, name[-1]))
-            if last and size > SORTED_BYTES or last and held and size + part.nbytes > 2 * SORTED_BYTES:
+            if last and size > PORTION_BYTES or last and held and size + part.nbytes > 2 * PORTION_BYTES:
                 yield _sort_segments(pa.Table.from_batches([*held, part.slice(0, last)]))
                 held, size, part = [], 0, part.slice(last)
             held.append(part)
@@ -221,6 +223,7 @@ def count_windows(segments: DataFrame) -> DataFrame:
 
 def repeated_ranges(keyed: DataFrame) -> DataFrame:
     """Byte ranges of each text (by ``text_key``) that strings occurring elsewhere too cover."""
+    bound_batches(keyed.sparkSession)
     segments = keyed.select("text_key", "text").mapInArrow(_segment_batches, _SEGMENT)
     occurs = segments.groupBy("name").agg(F.sum(F.when(F.col("again"), 2).otherwise(1)).alias("times"))
     hits = stage(segments.join(occurs.where("times > 1").select("name"), "name"), "repeated-segments")
