@@ -33,10 +33,12 @@ def stage(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to a new folder of the shared folder and return a reader of it.
 
     Spark deletes the shuffle files of a finished job when the driver's garbage is
-    collected. Long chains of steps would fill the disks first, so it is asked for here.
+    collected. Long chains of steps would fill the disks first, so it is asked for here,
+    before the step for what earlier ones have only now let go of.
     """
     spark = rows.sparkSession
+    release_shuffles(spark)
     path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    spark.sparkContext._jvm.System.gc()
+    release_shuffles(spark)
     return spark.read.schema(rows.schema).parquet(path)
