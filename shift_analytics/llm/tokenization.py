@@ -1,17 +1,18 @@
 """Byte-level BPE encoding and decoding with recursive DuckDB queries in each partition.
 
-Texts are split by the vocabulary's pattern, and every distinct piece is encoded
-once per task. A piece that is itself in the vocabulary is one token. Any other
-piece starts as one token per byte; its neighbouring tokens, as rows with their
-position, join the merge table, and the leftmost pair of minimum rank is
+Texts are split by the vocabulary's pattern, and a Python worker encodes each word
+once for as long as it remembers it. A piece that is itself in the vocabulary is one
+token. Any other piece starts as one token per byte; its neighbouring tokens, as rows
+with their position, join the merge table, and the leftmost pair of minimum rank is
 contracted, again and again until no pair merges. An ordered aggregation over the
-resulting tokens decodes the piece. A text's tokens and bytes are those of its
-pieces in order.
+resulting tokens decodes the piece. A text's tokens and bytes are those of its pieces
+in order.
 """
 
 from __future__ import annotations
 
 import base64
+import functools
 import os
 import re
 from collections.abc import Iterable, Iterator
@@ -28,8 +29,8 @@ from pyspark.sql import types as T
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
-#: Words whose tokens a task remembers; beyond that it forgets all and goes on.
-REMEMBERED_WORDS = 300_000
+#: Words whose tokens a Python worker remembers; beyond that, those not seen again go.
+REMEMBERED_WORDS = 200_000
 #: Pieces that one recursive query encodes, and characters of text looked up at once.
 QUERY_PIECES = 50_000
 SLICE_CHARS = 4_000_000
@@ -94,6 +95,7 @@ class PieceEncoder:
         #: The bytes of each token, for pieces that are one token: nothing is left to put in order.
         self.of_token = dict(self.db.sql("SELECT token, unhex(hex) FROM vocabulary").fetchall())
         self.words: dict[str, tuple[bytes, bytes]] = {}
+        self.earlier: dict[str, tuple[bytes, bytes]] = {}
 
     def encode_pieces(self, pieces: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Tokens (as packed 32-bit integers) and decoded bytes of each piece, in order."""
@@ -133,13 +135,21 @@ class PieceEncoder:
         texts = [_words(text) for text in texts]
         new = set().union(*texts) - self.words.keys()
         if len(self.words) + len(new) > REMEMBERED_WORDS:
-            self.words.clear()
+            self.earlier, self.words = self.words, {}
             new = set().union(*texts)
-        self.learn(new)
+        known = new & self.earlier.keys()
+        self.words.update((word, self.earlier[word]) for word in known)
+        self.learn(new - known)
         found = self.words.__getitem__
         return [tuple(map(b"".join, zip(*map(found, words)))) if words else (b"", b"") for words in texts]
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(rank_lines: bytes) -> PieceEncoder:
+    """One encoder for all tasks that a Python worker runs, with the words it has learnt."""
+    return PieceEncoder(rank_lines)
+
+
 def _words(text: str) -> list[str]:
     """``text`` cut before each space that a non-space follows; no piece reaches across such a cut."""
     if not text:
@@ -169,7 +179,7 @@ def tokenize(documents: DataFrame, rank_lines: bytes) -> DataFrame:
     schema = T.StructType([*(f for f in documents.schema if f.name != "text"), *added])
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(ranks.value)
+        encoder = _encoder(ranks.value)
         for batch in batches:
             lo = 0
             lengths = np.cumsum([0, *(len(t or "") for t in batch.column(at).to_pylist())])
@@ -189,7 +199,6 @@ def tokenize(documents: DataFrame, rank_lines: bytes) -> DataFrame:
                     schema.names,
                 )
                 lo = hi
-        encoder.db.close()
 
     return documents.mapInArrow(encode_batches, schema)
 
