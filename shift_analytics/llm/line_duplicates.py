@@ -129,17 +129,20 @@ def remove_similar_lines(documents: DataFrame, percent: int = LEAST_PERCENT) ->
         ),
         "line-tokens",
     )
-    sets = named.groupBy("name").agg(F.min(F.struct("doc_id", "line_no", "size", "prefix", "bits")).alias("first"))
+    sets = stage(
+        named.groupBy("name").agg(F.min(F.struct("doc_id", "line_no", "size", "prefix", "bits")).alias("first")), "line-sets"
+    )
     repeated = (
         named.select("name", "doc_id", "line_no")
         .join(sets.select("name", F.struct("first.doc_id", "first.line_no").alias("first")), "name")
         .where(F.struct("doc_id", "line_no") != F.col("first"))
         .select("doc_id", "line_no")
     )
-    gone = (
+    gone = stage(
         repeated.unionByName(_similar_sets(sets, known, percent))
         .groupBy(F.col("doc_id").alias("gone_id"))
-        .agg(F.collect_set("line_no").alias("gone"))
+        .agg(F.collect_set("line_no").alias("gone")),
+        "repeated-lines",
     )
     rest = F.array_join(
         F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n"
