@@ -18,6 +18,7 @@ from shift_analytics.plans import (
     reruns,
     stored_reports,
     upload_reports,
+    wide_reports,
     workforce,
 )
 from shift_analytics.streaming import live_reports
@@ -32,6 +33,7 @@ _MODULES = (
     stored_reports,
     reruns,
     workforce,
+    wide_reports,
     insights,
     live_reports,
 )

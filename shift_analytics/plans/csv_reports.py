@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from shift_analytics.functions.times import DEFAULT_TOLERANCE_SECONDS, report_label
 from shift_analytics.plans import batch
+from shift_analytics.plans.wide_reports import joined_pair, report_pair
 from shift_analytics.sources import uploads
 from shift_analytics.sources.csv_files import read_upload_lines
-from shift_analytics.sources.sinks import write_partitioned
+from shift_analytics.sources.sinks import stage, write_partitioned
+from shift_analytics.sources.tables import shared_workspace
 
 FILE = ("file_name",)
 
@@ -29,35 +31,27 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 
 def write_csv_reports(
     spark: SparkSession, folder: str, out_dir: str, tolerance_s: int = DEFAULT_TOLERANCE_SECONDS
-) -> dict[str, str]:
+) -> dict[str, DataFrame]:
     """Make FIGURES and DOWNTIME of every CSV file below ``folder`` and write them under ``out_dir``.
 
     Both tables are partitioned by the date of each file's report and carry its
     ``label``, the report's name; a file's rows are sorted by worker. ``REJECTED`` lists
-    the files left out. Returns the paths by table name.
+    the files left out. Returns the stored tables by name.
     """
     lines = read_upload_lines(spark, folder, below=folder)
     rows = uploads.loadable_uploads(lines).select("file_name", "username", "movement_type", "ts")
     report = batch.combined_report(rows, FILE, tolerance_s, dated=True).withColumn("label", report_label("report_date"))
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("BOTH", "FIGURES", "DOWNTIME", "REJECTED")}
     # One pass over the files feeds both tables.
-    write_partitioned(report, paths["BOTH"], ["report_date"])
-    both = spark.read.schema(report.schema).parquet(paths.pop("BOTH"))
-    named = ["report_date", "label", "file_name"]
-    tables = {
-        "FIGURES": both.select(*named, *batch.FIGURES_COLUMNS),
-        "DOWNTIME": both.where("Start IS NOT NULL").select(*named, *batch.DOWNTIME_COLUMNS),
-    }
+    report = stage(report, f"{shared_workspace(spark, 'csv_reports')}/combined")
+    tables = report_pair(report, ["report_date", "label", "file_name"]) | {"REJECTED": rejected_files(lines)}
+    stored = {}
     for name, table in tables.items():
-        write_partitioned(table, paths[name], ["report_date"], sort_cols=["file_name", "Name"])
-    write_partitioned(rejected_files(lines), paths["REJECTED"], [], sort_cols=["file_name"])
-    return paths
+        path, dated = f"{out_dir.rstrip('/')}/{name}", name != "REJECTED"
+        write_partitioned(table, path, ["report_date"] if dated else [], sort_cols=["file_name", "Name"] if dated else ["file_name"])
+        stored[name] = spark.read.schema(table.schema).parquet(path)
+    return stored
 
 
-def read_csv_reports(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """The written FIGURES rows with their DOWNTIME columns, null where a worker has none."""
-    figures = spark.read.parquet(paths["FIGURES"])
-    downtime = spark.read.parquet(paths["DOWNTIME"]).select("file_name", *batch.DOWNTIME_COLUMNS)
-    return figures.join(downtime, ["file_name", "Name"], "left").select(
-        "file_name", *batch.FIGURES_COLUMNS, *batch.DOWNTIME_COLUMNS[1:]
-    )
+def csv_report_rows(stored: dict[str, DataFrame]) -> DataFrame:
+    """The stored FIGURES rows with their DOWNTIME columns, null where a worker has none."""
+    return joined_pair(stored["FIGURES"], stored["DOWNTIME"], FILE)

@@ -233,7 +233,7 @@ def answer_requests(spark: SparkSession, requests: DataFrame, upload_lines: Data
         path = f"{out_dir.rstrip('/')}/{name}"
         replace_groups(spark, report, path, made.select("request_id"), "report_date", sort_cols=["request_id", "Name"])
         counts[name] = (
-            read_groups(spark, path, "request_id")
+            read_groups(spark, path, "request_id", report.schema)
             .groupBy(F.col("request_id").alias("report_request_id"))
             .agg(F.count(F.lit(1)).alias(f"{name.lower()}_rows"), F.max("label").alias(f"{name.lower()}_label"))
         )

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shift_analytics.sources.tables import shared_workspace
 
@@ -153,9 +154,10 @@ def replace_group_rows(
     replace_groups(spark, rows, path, rows.select(group_col), partition_col)
 
 
-def read_groups(spark: SparkSession, path: str, group_col: str) -> DataFrame:
-    """A table kept by :func:`replace_group_rows`."""
-    return spark.read.parquet(path).where(F.col(group_col).isNotNull())
+def read_groups(spark: SparkSession, path: str, group_col: str, schema: StructType | None = None) -> DataFrame:
+    """A table kept by :func:`replace_groups`; one that may have no rows yet needs its ``schema``."""
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(path).where(F.col(group_col).isNotNull())
 
 
 def partition_manifest(tables: dict[str, DataFrame], partition_col: str, file_col: str = "file_name") -> DataFrame:

@@ -63,12 +63,12 @@ def lines_of(spark, files):
 def reports(spark, tmp_path, name, files):
     folder = str(tmp_path / name)
     write_csv_files(lines_of(spark, files), folder)
-    paths = csv_reports.write_csv_reports(spark, folder, str(tmp_path / f"{name}-reports"))
-    return folder, paths, sorted((tuple(r) for r in csv_reports.read_csv_reports(spark, paths).collect()), key=str)
+    stored = csv_reports.write_csv_reports(spark, folder, str(tmp_path / f"{name}-reports"))
+    return folder, stored, sorted((tuple(r) for r in csv_reports.csv_report_rows(stored).collect()), key=str)
 
 
 def test_reports_of_a_folder(spark, tmp_path):
-    folder, paths, rows = reports(spark, tmp_path, "exports", FILES)
+    folder, stored, rows = reports(spark, tmp_path, "exports", FILES)
     for name, lines in FILES.items():  # each file is there as one file, its lines in order
         with open(f"{folder}/{name}", newline="") as file:
             assert file.read() == "".join(line + "\n" for line in lines)
@@ -80,8 +80,8 @@ def test_reports_of_a_folder(spark, tmp_path):
     amy = found["north/day 1+2.csv", "amy"]
     assert amy[2:9] == (2, 4.0, 0, 1, 0, 0, 1) and amy[-6:] == ("06:00:00", "06:30:00", "00:30:00", "00:30:00", 1, "06:00:00---00:30:00")
     assert found["south.csv", None][-6:] == (None,) * 6
-    assert [tuple(r) for r in spark.read.parquet(paths["REJECTED"]).collect()] == [("broken.csv", "header lacks Username")]
-    labels = {r.file_name: (str(r.report_date), r.label) for r in spark.read.parquet(paths["FIGURES"]).collect()}
+    assert [tuple(r) for r in stored["REJECTED"].collect()] == [("broken.csv", "header lacks Username")]
+    labels = {r.file_name: (str(r.report_date), r.label) for r in stored["FIGURES"].collect()}
     assert labels["north/day 1+2.csv"][0] == "2025-03-03" and labels["south.csv"][0] == "2025-03-04" and all(v[1] for v in labels.values())
 
 
@@ -89,5 +89,7 @@ def test_line_order_and_carriage_returns_do_not_matter(spark, tmp_path):
     _, _, rows = reports(spark, tmp_path, "plain", FILES)
     mixed = {name: [line + "\r" for line in [lines[0], *reversed(lines[1:])]] for name, lines in FILES.items()}
     assert reports(spark, tmp_path, "mixed", mixed)[2] == rows
+    broken = {"broken.csv": FILES["broken.csv"]}
+    assert reports(spark, tmp_path, "broken", broken)[2] == []
     alone = {"south.csv": FILES["south.csv"]}
     assert reports(spark, tmp_path, "alone", alone)[2] == [r for r in rows if r[0] == "south.csv"]
