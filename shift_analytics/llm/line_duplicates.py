@@ -57,6 +57,29 @@ def _overlap(size_a: Column, size_b: Column, percent: int) -> Column:
     return F.ceil((size_a + size_b) * percent / (100 + percent))
 
 
+def _still_similar(pairs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
+    """The pairs that larger bitmaps of their lines don't rule out, so that few token lists are sent to be compared."""
+    col, words = F.col, range(4)
+    bit = lambda token: F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(F.lit(63)).cast("int"))
+    word = lambda token: F.shiftright(token, 6).bitwiseAND(F.lit(3))
+    bits = lambda k: F.aggregate(
+        "tokens", F.lit(0).cast("long"), lambda x, token: F.when(word(token) == k, x.bitwiseOR(bit(token))).otherwise(x)
+    )
+    shapes = lines.select("line", F.struct(F.size("tokens").alias("size"), *[bits(k).alias(f"w{k}") for k in words]).alias("shape"))
+    side = lambda name: shapes.select(col("line").alias(name), col("shape").alias(f"{name}_shape"))
+    least = _overlap(col("late_shape.size"), col("early_shape.size"), percent)
+
+    def only(x: str, y: str) -> Column:
+        return sum(F.bit_count(col(f"{x}_shape.w{k}").bitwiseAND(F.bitwise_not(f"{y}_shape.w{k}"))) for k in words)
+
+    return (
+        pairs.join(side("late"), "late")
+        .join(side("early"), "early")
+        .where((only("late", "early") <= col("late_shape.size") - least) & (only("early", "late") <= col("early_shape.size") - least))
+        .select("late", "early")
+    )
+
+
 def _similar_sets(sets: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
     """Positions of the lines whose token set has a similar one that occurs earlier."""
     entries = sets.select("first.*", F.posexplode("first.prefix").alias("at", "token")).drop("prefix")
@@ -92,6 +115,7 @@ def _similar_sets(sets: DataFrame, documents: DataFrame, percent: int) -> DataFr
         .select(F.struct("doc_id", "at.line_no").alias("line"), _tokens(F.col("at.line")).alias("tokens")),
         "compared-lines",
     )
+    pairs = stage(_still_similar(pairs, found, percent), "compared-pairs")
     late = found.select(col("line").alias("late"), col("tokens").alias("late_tokens"))
     early = found.select(col("line").alias("early"), col("tokens").alias("early_tokens"))
     common = F.size(F.array_intersect("late_tokens", "early_tokens"))
