@@ -199,6 +199,7 @@ def tokenize(documents: DataFrame, rank_lines: bytes) -> DataFrame:
                     schema.names,
                 )
                 lo = hi
+        encoder.earlier = {}  # an idle worker holds less
 
     return documents.mapInArrow(encode_batches, schema)
 
