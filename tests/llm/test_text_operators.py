@@ -130,9 +130,45 @@ def test_pages_of_one_host_with_unlike_layouts(spark):
     assert {r.page_id: r.text for r in page_text.extract_text(pages).collect()} == {1: "a", 2: "b\nc", 3: "d"}
 
 
-def test_wrapper_alignment():
-    wrapper = page_text.align(page_text.fold_repeats(["ul", "li", "/li", "li", "/li", "/ul"]), ["ul", "(li /li)+", "/ul", "p"])
-    assert wrapper == ["ul", "(li /li)+", "/ul", "p?"]
+def _texts(spark, *pages):
+    rows = [(i, "http://a.example/x", page) for i, page in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in found.orderBy("page_id").collect()]
+
+
+def test_comments_and_teasers_written_as_articles_are_left_out(spark):
+    page = (
+        "<article class='post-12 post'><p>Body<div class='share-price'>12 pounds</div><div class='notice-of-meeting'>Monday</div>"
+        "<div class='share-buttons'>no</div></article><div id='comments'><article class='comment-body'>no</article></div>"
+        "<aside class='related'><article>no</article></aside><article class='comment'>no</article>"
+    )
+    unclosed = "<nav><ul><li>no<article><header>Title</header>Text</article>"
+    deep = "<div>" * 5000 + "far down" + "</div>" * 5000
+    assert _texts(spark, page, unclosed) == ["Body\n12 pounds\nMonday", "Title\nText"]
+    assert _texts(spark, deep) == ["far down"]
+
+
+def test_template_of_pages_without_articles(spark):
+    page = "<body><div class='top'>Example site</div><div class='text'><h2>Summary</h2><p>{}</p></div></body>"
+    assert _texts(spark, page.format("one"), page.format("two")) == ["Summary\none", "Summary\ntwo"]
+    assert _texts(spark, page.format("one"), page.format("one")) == ["Example site\nSummary\none"] * 2
+
+
+def test_wrappers_merge_into_one_expression(spark):
+    pages = ["<div><h1>a</h1><p>b<p>c</div>", "<div><h1>a</h1><p>b<ul><li>x</ul><p>c</div>", "<div><p>b</div>"]
+    wrappers = [page_text.page_wrapper(page) for page in pages]
+    merged = page_text.align(page_text.align(wrappers[0], wrappers[1]), wrappers[2])
+    assert page_text.expression(merged) == "div(h1(#)? (p(#) ul(li(#))?)+)"
+    again = page_text.align(wrappers[2], page_text.align(wrappers[1], wrappers[0]))
+    assert page_text.text_slots(again) == page_text.text_slots(merged)
+
+
+def test_pages_with_clashing_columns_and_without_rows(spark):
+    schema = "page_id long, url string, html string, text string, host string, page string, in_articles string"
+    pages = spark.createDataFrame([(1, "http://a.example", "<p>a", "t", "h", "p", "i")], schema)
+    found = page_text.extract_text(pages)
+    assert [tuple(r) for r in found.collect()] == [(1, "http://a.example", "h", "p", "i", "a")]
+    assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
 def test_licences(documents):
