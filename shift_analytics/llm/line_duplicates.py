@@ -24,26 +24,26 @@ def _tokens(line: Column) -> Column:
 
 def _lines(documents: DataFrame) -> DataFrame:
     split = F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    return documents.select("doc_id", split).select("doc_id", "line_no", _tokens(F.col("line")).alias("tokens")).where(
-        F.size("tokens") > 0
-    )
+    with_tokens = documents.select("doc_id", split).where(F.trim("line") != "")
+    return with_tokens.select("doc_id", "line_no", _tokens(F.col("line")).alias("tokens"))
 
 
 def _bucket(token: Column) -> Column:
     return F.pmod(token, F.lit(COUNT_BUCKETS)).cast("int")
 
 
-def _rarity(lines: DataFrame) -> Column:
-    """For each bucket one byte that grows with the number of its tokens over all lines (1 to 127)."""
+def _rarity(documents: DataFrame) -> Column:
+    """For each bucket a number that grows with that of its tokens in all texts (0 to 126)."""
+    tokens = F.explode(F.split(F.replace("text", F.lit("\n"), F.lit(" ")), " "))
     counted = (
-        lines.select(F.explode("tokens").alias("token"))
-        .groupBy(_bucket(F.col("token")).alias("bucket"))
+        documents.select(tokens.alias("token"))
+        .groupBy(_bucket(F.xxhash64("token")).alias("bucket"))
         .agg(F.least(F.lit(126), F.floor(4 * F.log2(F.count(F.lit(1)) + 1))).cast("int").alias("rank"))
     )
-    ranks = bytearray(b"\1" * COUNT_BUCKETS)
+    ranks = ["0"] * COUNT_BUCKETS
     for bucket, rank in counted.collect():  # at most COUNT_BUCKETS rows
-        ranks[bucket] = 1 + rank
-    return F.lit(ranks)
+        ranks[bucket] = str(rank)
+    return F.split(F.lit(",".join(ranks)), ",").cast("array<tinyint>")
 
 
 def _bits() -> Column:
@@ -134,22 +134,25 @@ def remove_similar_lines(documents: DataFrame, percent: int = LEAST_PERCENT) ->
     """
     known = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     lines = _lines(known)
-    ranks = _rarity(lines)
-    rank = lambda token: F.ascii(F.substring(ranks, _bucket(token) + 1, F.lit(1)).cast("string")).cast("long")
+    ranks = _rarity(known)
     # The rank above the token's hash: ascending order is by rarity, and the same for all lines.
     ranked = F.transform(
-        "tokens", lambda token: F.shiftleft(rank(token), 56).bitwiseOR(token.bitwiseAND(F.lit((1 << 56) - 1)))
+        "tokens",
+        lambda token: F.shiftleft(F.get(ranks, _bucket(token)).cast("long"), 56).bitwiseOR(token.bitwiseAND(F.lit((1 << 56) - 1))),
+    )
+    size = F.col("size")
+    meets = F.slice("ordered", 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
+    ordered = lines.select(
+        "doc_id", "line_no", F.size("tokens").alias("size"), F.sort_array(ranked).alias("ordered"), _bits().alias("bits")
     )
-    size = F.size("tokens")
-    meets = F.slice(F.sort_array(ranked), 1, (size - F.ceil(size * percent / 100) + 1).cast("int"))
     named = stage(
-        lines.select(
+        ordered.select(
             "doc_id",
             "line_no",
-            F.xxhash64(F.sort_array("tokens")).alias("name"),
-            size.alias("size"),
+            F.xxhash64("ordered").alias("name"),
+            "size",
             F.transform(meets, lambda token: F.hash(token)).alias("prefix"),
-            _bits().alias("bits"),
+            "bits",
         ),
         "line-tokens",
     )
