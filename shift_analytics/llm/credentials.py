@@ -66,11 +66,13 @@ def find_parts(raw: bytes, hex_runs: list[tuple[int, int]], mixed_runs: list[tup
         weak += [(m.start(), 5, m.end()) for m in _ENDPOINT.finditer(raw)]
     weak += [(s, 4, e) for s, e in mixed_runs if all(p.search(raw, s, e) for p in (_DIGIT, _LOWER, _UPPER))]
     if weak:
-        taken = sorted(found)
-        for part in weak:
-            if not any(part[0] < e and s < part[2] for s, _, e in taken):
-                taken.append(part)
-                found.append(part)
+        taken = bytearray(len(raw))
+        for start, _, end in found:
+            taken[start:end] = b"\1" * (end - start)
+        for start, order, end in weak:
+            if taken.find(1, start, end) < 0:
+                taken[start:end] = b"\1" * (end - start)
+                found.append((start, order, end))
     return sorted(found)
 
 
@@ -96,8 +98,9 @@ def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 raw = everything[offsets[i] : offsets[i + 1] - 1]
                 parts = find_parts(raw, hexes.get(i, []), mixed.get(i, []))
                 if parts and not raw.isascii():
-                    at = lambda byte, raw=raw: len(raw[:byte].decode())
-                    parts = [(at(s), order, at(e)) for s, order, e in parts]
+                    firsts = np.flatnonzero(np.frombuffer(raw, np.uint8) & 0xC0 != 0x80)  # where code points begin
+                    at = np.searchsorted(firsts, [(s, e) for s, _, e in parts]).tolist()
+                    parts = [(s, order, e) for (s, e), (_, order, _) in zip(at, parts)]
                 rows.append([{"start": s, "order": order, "end": e} for s, order, e in parts])
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(_PART))], ["doc_id", "parts"])
 

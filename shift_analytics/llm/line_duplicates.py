@@ -123,14 +123,16 @@ def _similar_sets(sets: DataFrame, documents: DataFrame, percent: int) -> DataFr
     return pairs.join(late, "late").join(early, "early").where(common * 100 >= union * percent).select("late.*").distinct()
 
 
-def remove_similar_lines(documents: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
-    """``documents`` without each line that has a similar line before it, and with ``removed_lines``.
+def remove_similar_lines(
+    documents: DataFrame, percent: int = LEAST_PERCENT, counted_as: str = "removed_lines"
+) -> DataFrame:
+    """``documents`` without each line that has a similar line before it, and with their number, ``counted_as``.
 
     Lines are ordered by ``doc_id`` and position. The shared tokens of similar lines
     are at least ``percent`` of all their tokens. Lines without tokens stay, null
     texts stay null, and ``n_chars``, if given, follows the text. ``doc_id`` should
     be unique: rows that share one are taken as copies of one document, and rows
-    without one are left alone.
+    without one are left alone. An earlier column named ``counted_as`` is replaced.
     """
     known = documents.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     lines = _lines(known)
@@ -171,21 +173,23 @@ def remove_similar_lines(documents: DataFrame, percent: int = LEAST_PERCENT) ->
         .agg(F.collect_set("line_no").alias("gone")),
         "repeated-lines",
     )
-    rest = F.array_join(
-        F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("gone", i)), "\n"
-    )
-    cleaned = documents.drop("gone_id", "gone", "removed_lines").join(gone, F.col("doc_id") == F.col("gone_id"), "left")
-    changed = F.col("gone").isNotNull()
-    cleaned = cleaned.withColumn("text", F.when(changed, rest).otherwise(F.col("text")))
+    changed = F.col("g.gone").isNotNull()
+    rest = F.array_join(F.filter(F.split("d.text", "\n"), lambda line, i: ~F.array_contains("g.gone", i)), "\n")
+    replaced = {"text": F.when(changed, rest).otherwise(F.col("d.text"))}
     if "n_chars" in documents.columns:
-        cleaned = cleaned.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return cleaned.withColumn("removed_lines", F.coalesce(F.size("gone"), F.lit(0)).cast("long")).drop("gone_id", "gone")
+        replaced["n_chars"] = F.when(changed, F.length(rest).cast("long")).otherwise(F.col("d.n_chars"))
+    columns = [replaced.get(c, F.col(f"d.`{c}`")).alias(c) for c in documents.columns if c != counted_as]
+    removed = F.coalesce(F.size("g.gone"), F.lit(0)).cast("long").alias(counted_as)
+    return documents.alias("d").join(gone.alias("g"), F.col("d.doc_id") == F.col("g.gone_id"), "left").select(*columns, removed)
 
 
 def documents_with_new_lines(documents: DataFrame) -> DataFrame:
-    """Documents without their repeated lines; those left without any text go."""
-    cleaned = remove_similar_lines(documents)
-    emptied = (F.col("removed_lines") > 0) & (F.trim("text") == "")
+    """Documents without their repeated lines, with the columns they had; those left without any text go."""
+    count = "removed_lines"
+    while count in documents.columns:
+        count += "_"
+    cleaned = remove_similar_lines(documents, counted_as=count)
+    emptied = (F.col(count) > 0) & (F.trim("text") == "")
     return cleaned.where(~F.coalesce(emptied, F.lit(False))).select(*documents.columns)
 
 

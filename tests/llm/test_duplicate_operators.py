@@ -182,3 +182,11 @@ def test_empty_tables(spark, documents):
     assert repeated_bytes.remove_repeated_bytes(nothing).count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert embedding_duplicates.embedding_links(vectors).count() == 0
+
+
+def test_line_removal_keeps_columns_whose_names_it_uses(spark):
+    rows = [(1, "a b c\nd e", "x", 7, 3), (2, "a b c\nnew", "y", 8, 4), (3, "a b c", "z", 9, 5), (4, None, None, None, None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, gone string, gone_id long, removed_lines long")
+    found = line_duplicates.documents_with_new_lines(documents)
+    assert found.columns == documents.columns
+    assert sorted(tuple(r) for r in found.collect()) == [rows[0], (2, "new", "y", 8, 4), rows[3]]

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import base64
+import random
+import re
+import time
 from pathlib import Path
 
 import numpy as np
@@ -211,3 +214,29 @@ def test_patience_alignment():
     assert all(a[i] == b[j] for i, j in pairs) and licenses.patience_align([], b) == []
 
 
+def test_secrets_equal_a_plain_search(documents):
+    # Credentials here are made up for the test.
+    plain = {
+        "assign": r"(?i:(?:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?)(?P<value>[A-Za-z0-9+/_.=-]+)",
+        "access": r"(?P<value>AKIA[A-Z0-9]+)",
+        "hex": r"(?P<value>[0-9a-f]+)",
+    }
+    least = {"assign": 6, "access": 20, "hex": 24}
+    pieces = ["password", "API_KEY", "token", "=", ": ", " ", "'", "é", "\n", "AKIA", "ABCD1234EFGH5678", "0123456789abcdef", "deadbeef", "x", "ß=", "."]
+    source = random.Random(5)
+    texts = ["".join(source.choices(pieces, k=source.randrange(1, 60))) for _ in range(300)]
+    for row in credentials.find_secrets(documents(texts)).collect():
+        want = {
+            (kind, m.start(), m.end())
+            for kind, pattern in plain.items()
+            for m in re.finditer(pattern, texts[row.doc_id])
+            if len(m["value"]) >= least[kind]
+        }
+        assert {(s.kind, s.start, s.end) for s in row.spans if s.kind in plain} == want
+
+
+def test_weak_parts_of_a_very_long_text_take_linear_time():
+    text = " ".join(f"é https://a{i}.example.org/x" for i in range(60_000)).encode()  # made-up addresses
+    started = time.monotonic()
+    assert len(credentials.find_parts(text, [], [])) == 60_000
+    assert time.monotonic() - started < 20
