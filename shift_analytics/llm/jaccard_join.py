@@ -1,10 +1,12 @@
 """Near-duplicate documents by an exact Jaccard join of shingle sets over signature trees.
 
-Two sets that are similar enough share one of their first few shingles in any fixed
-order; with frequent shingles last, few unlike documents meet there. The documents
-that meet at a shingle form a tree, whose nodes hold the combined bitmap and the size
-range of the sets below. Walking pairs of nodes down, a pair is dropped as soon as
-its largest possible overlap is too small. What is left is verified on the texts.
+Shingles are dealt into more parts than similar sets can differ in, so such sets agree
+in a whole part, where few unlike documents meet. Sets with too many parts that say
+little meet at their first few shingles too, frequent ones last: in any fixed order,
+similar sets share one of them. The documents that meet form a tree, whose nodes hold
+the combined bitmap and the size range of the sets below. Walking pairs of nodes down,
+a pair is dropped as soon as its largest possible overlap is too small. What is left is
+verified on the texts.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shift_analytics.llm.components import connected_components
@@ -106,31 +108,83 @@ def _profiles(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return profile
 
 
-def _prefixes(words: int, percent: int, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The first shingles of each set: by hash, but frequent ones last."""
+def size_limits(most: int, percent: int) -> np.ndarray:
+    """Largest size of each size class, up to the one after that of ``most``.
 
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    The larger of two similar sets is in the class of the smaller one or in the next.
+    """
+    limits = [1]
+    while len(limits) < 2 or limits[-2] < most:
+        limits.append(max(limits[-1] + 1, (limits[-1] + 1) * 100 // percent))
+    return np.array(limits)
+
+
+def part_numbers(limits: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each size class, the number of parts, and how many of them similar sets have in common at least."""
+    differing = 2 * limits * (100 - percent) // (100 + percent)
+    common = 2 + differing // 12
+    return differing + common, common
+
+
+def meeting_points(
+    values: np.ndarray, edges: np.ndarray, percent: int, frequent: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of which any two similar sets share one, and the set of each key.
+
+    A key is a part of a set, as dealt for its own size class or the next one. Parts
+    without a shingle that isn't frequent don't count. A set with so many of them that
+    they may be all it has in common with a similar one has its first shingles as keys too.
+    """
+    sizes = np.diff(edges)
+    owner = np.repeat(np.arange(len(sizes)), sizes)
+    late = np.zeros(len(values), bool)
+    if len(frequent):
+        late = frequent[np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)] == values
+    limits = size_limits(int(sizes.max(initial=1)), percent)
+    parts, common = part_numbers(limits, percent)
+    own_class = np.searchsorted(limits, sizes)
+    spread, summed = mix(values ^ np.uint64(0x2545F4914F6CDD1D)), mix(values)
+    found, sets = [], []
+    vague = np.zeros(len(sizes), bool)
+    for step in (0, 1):
+        size_class = own_class + step
+        number = parts[size_class]
+        firsts = np.cumsum(number) - number
+        slot = firsts[owner] + (spread % number[owner].astype(np.uint64)).astype(np.int64)
+        sums = np.zeros(number.sum(), np.uint64)
+        np.add.at(sums, slot, summed)
+        telling = np.zeros(len(sums), bool)
+        telling[slot[~late]] = True
+        of = np.repeat(np.arange(len(sizes)), number)
+        place = np.arange(len(sums)) - firsts[of] + (size_class[of] << 40)
+        found.append(mix(sums + mix(place.astype(np.uint64)))[telling])
+        sets.append(of[telling])
+        vague |= number - np.bincount(of[telling], minlength=len(sizes)) >= common[size_class]
+    early = np.concatenate([[0], np.cumsum(~late)])
+    before = early[:-1] - early[edges[owner]]
+    total = (early[edges[1:]] - early[edges[:-1]])[owner]
+    rank = np.where(late, total + np.arange(len(values)) - edges[owner] - before, before)
+    first = (rank < prefix_size(sizes, percent)[owner]) & vague[owner]
+    return np.concatenate([*found, values[first]]), np.concatenate([*sets, owner[first]])
+
+
+def _meeting_points(words: int, percent: int, frequent: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The keys at which each set meets similar ones."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in chunks(batch.column(0)):
                 values, edges = shingle_sets(data, offsets, words)
-                names, sizes = set_names(values, edges), np.diff(edges)
-                owner = np.repeat(np.arange(len(sizes)), sizes)
-                late = np.zeros(len(values), bool)
-                if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, values), len(frequent) - 1)
-                    late = frequent[at] == values
-                early = np.concatenate([[0], np.cumsum(~late)])
-                before = early[:-1] - early[edges[owner]]
-                total = (early[edges[1:]] - early[edges[:-1]])[owner]
-                rank = np.where(late, total + np.arange(len(values)) - edges[owner] - before, before)
-                first = np.zeros(len(sizes), bool)
+                names = set_names(values, edges)
+                first = np.zeros(len(names), bool)
                 first[np.unique(names, return_index=True)[1]] = True
-                kept = (rank < prefix_size(sizes, percent)[owner]) & first[owner]
+                keys, sets = meeting_points(values, edges, percent, frequent)
+                kept = first[sets]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(values[kept].view(np.int64)), pa.array(names[owner[kept]])], ["shingle", "set"]
+                    [pa.array(keys[kept].view(np.int64)), pa.array(names[sets[kept]])], ["point", "set"]
                 )
 
-    return prefixes
+    return meet
 
 
 class SignatureForest:
@@ -199,11 +253,11 @@ def _candidates(percent: int, every: bool) -> Callable[[Iterator[pa.RecordBatch]
     """Pairs that the trees let through: all of them, or for each set the one with the least name."""
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches, "shingle", FOREST_ROWS):
+        for rows in _whole_groups(batches, "point", FOREST_ROWS):
             bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), "<u8").reshape(-1, BITMAP_WORDS)
             names = rows.column("set").to_numpy()
             forest = SignatureForest(
-                rows.column("shingle").to_numpy(), rows.column("size").to_numpy(), bits, rows.column("label").to_numpy(), percent
+                rows.column("point").to_numpy(), rows.column("size").to_numpy(), bits, rows.column("label").to_numpy(), percent
             )
             for i, j in forest.pairs():
                 a, b = np.maximum(names[i], names[j]), np.minimum(names[i], names[j])
@@ -311,9 +365,14 @@ def near_duplicate_documents(
     sets = profiles.where("size > 0").groupBy("set").agg(
         F.min("doc_id").alias("example"), F.first("size").alias("size"), F.first("bits").alias("bits"), F.first("wide").alias("wide")
     )
-    entries = texts.select("text").mapInArrow(_prefixes(words, percent, frequent), "shingle long, set long")
-    shared = entries.groupBy("shingle").count().where("count > 1").select("shingle")
-    meetings = stage(entries.join(shared, "shingle").distinct(), "shared-shingles")
+    entries = texts.select("text").mapInArrow(_meeting_points(words, percent, frequent), "point long, set long")
+    at_point = Window.partitionBy("point").orderBy("set")
+    neighbours = entries.repartition("point").select(
+        "point", "set", F.lag("set").over(at_point).alias("before"), F.lead("set").over(at_point).alias("after")
+    )
+    # One row for each set at a point where it isn't alone; copies of it follow each other.
+    ends = neighbours.where("before IS NULL OR before <> set")
+    meetings = stage(ends.where("before IS NOT NULL OR after IS NOT NULL").select("point", "set"), "meetings")
 
     def links(labels: DataFrame | None, every: bool) -> DataFrame:
         rows = meetings.join(sets.drop("example", "wide"), "set")
@@ -321,9 +380,9 @@ def near_duplicate_documents(
             rows.join(labels, rows["set"] == labels["node"], "left").withColumn("label", F.coalesce("component", "set"))
         )
         met = (
-            rows.select("shingle", "set", "size", "bits", "label")
-            .repartition("shingle")
-            .sortWithinPartitions("shingle", "size", "set")
+            rows.select("point", "set", "size", "bits", "label")
+            .repartition("point")
+            .sortWithinPartitions("point", "size", "set")
             .mapInArrow(_candidates(percent, every), "set long, hub long")
         )
         met = met.distinct() if every else met.groupBy("set").agg(F.min("hub").alias("hub"))

@@ -99,6 +99,35 @@ def test_scaled_bitmaps_never_understate_an_overlap():
     assert most[3] < 2 * true[3] + 60
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+@pytest.mark.parametrize("often", [0, 30])
+def test_similar_sets_meet_and_others_seldom_do(percent, often):
+    numbers = np.random.default_rng(5)
+    shingles = numbers.integers(1, 2**63, 2000, dtype=np.uint64)
+    frequent = np.sort(shingles[:often])
+    sets = []
+    for n in [1, 2, 3, 5, 8, 13, 20, 40, 90, 200, 400] * 6:
+        base = numbers.choice(shingles, n, replace=False)
+        sets.append(base)
+        for share in (0.02, 0.05, 0.08, 0.1, 0.15):
+            kept = base[numbers.random(n) >= share]
+            sets.append(np.unique(np.append(kept, numbers.choice(shingles, int(n * share * numbers.random())))))
+    sets = [np.sort(s) for s in sets if len(s)]
+    edges = np.cumsum([0, *map(len, sets)])
+    keys, owners = jaccard_join.meeting_points(np.concatenate(sets), edges, percent, frequent)
+    met = [set(keys[owners == i].tolist()) for i in range(len(sets))]
+    texts = [set(s.tolist()) for s in sets]
+    unlike = meeting = 0
+    for i, a in enumerate(texts):
+        for j in range(i):
+            if 100 * len(a & texts[j]) >= percent * len(a | texts[j]):
+                assert met[i] & met[j]
+            elif a & texts[j] and i // 6 != j // 6:
+                unlike += 1
+                meeting += bool(met[i] & met[j])
+    assert meeting < unlike / 5
+
+
 def test_one_document_stays_of_each_group(documents):
     kept = jaccard_join.one_document_per_group(documents(["a b c d e f", "a b c d e f", None, None, "z"])).collect()
     assert sorted(r.doc_id for r in kept) == [0, 2, 3, 4]
