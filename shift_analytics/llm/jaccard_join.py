@@ -36,6 +36,8 @@ FANOUT = 8
 #: Rows of a signature forest, and node pairs looked at together.
 FOREST_ROWS = 100_000
 NODE_PAIRS = 500_000
+#: How often the sets of a group that have no hub yet choose one; those still without are compared in full later.
+HUB_CHOICES = 8
 
 
 def prefix_size(n: np.ndarray, percent: int) -> np.ndarray:
@@ -249,22 +251,46 @@ class SignatureForest:
                     waiting.append((level - 1, x[kept], y[kept]))
 
 
-def _candidates(percent: int, every: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs that the trees let through: all of them, or for each set the one with the least name."""
+def hubs(forest: SignatureForest, group: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sets that could be similar to a hub of their group, and that hub: at most one pair a set.
+
+    The first set of a group by ``order`` is a hub. Of those that can't be similar to it the
+    first is the next hub, and so on.
+    """
+    left = np.lexsort((order, group))
+    sets, found = [left[:0]], [left[:0]]
+    for _ in range(HUB_CHOICES):
+        if not len(left):
+            break
+        first = np.append(True, group[left[1:]] != group[left[:-1]])
+        hub = left[np.flatnonzero(first)[np.cumsum(first) - 1]]
+        near = ~first & forest.possible(0, left, hub)
+        sets.append(left[near])
+        found.append(hub[near])
+        left = left[~first & ~near]
+    return np.concatenate(sets), np.concatenate(found)
+
+
+def _candidates(percent: int, choice: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of sets that could be similar and aren't linked yet.
+
+    These are ``every`` pair that the trees let through, or those of each set with a hub:
+    the ``same`` one at all points as far as possible, or ``other`` ones at each point.
+    """
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _whole_groups(batches, "point", FOREST_ROWS):
             bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), "<u8").reshape(-1, BITMAP_WORDS)
             names = rows.column("set").to_numpy()
-            forest = SignatureForest(
-                rows.column("point").to_numpy(), rows.column("size").to_numpy(), bits, rows.column("label").to_numpy(), percent
-            )
-            for i, j in forest.pairs():
+            points = rows.column("point").to_numpy()
+            forest = SignatureForest(points, rows.column("size").to_numpy(), bits, rows.column("label").to_numpy(), percent)
+            order = names if choice == "same" else mix((names ^ points).view(np.uint64))
+            for i, j in forest.pairs() if choice == "every" else [hubs(forest, points, order)]:
                 a, b = np.maximum(names[i], names[j]), np.minimum(names[i], names[j])
                 order = np.lexsort((b, a))
                 a, b = a[order], b[order]
                 new = np.ones(len(a), bool)
-                new[1:] = (a[1:] != a[:-1]) | (every & (b[1:] != b[:-1]))
+                new[1:] = (a[1:] != a[:-1]) | ((choice != "same") & (b[1:] != b[:-1]))
                 yield pa.RecordBatch.from_arrays([pa.array(a[new]), pa.array(b[new])], ["set", "hub"])
 
     return walk
@@ -374,7 +400,7 @@ def near_duplicate_documents(
     ends = neighbours.where("before IS NULL OR before <> set")
     meetings = stage(ends.where("before IS NOT NULL OR after IS NOT NULL").select("point", "set"), "meetings")
 
-    def links(labels: DataFrame | None, every: bool) -> DataFrame:
+    def links(labels: DataFrame | None, choice: str) -> DataFrame:
         rows = meetings.join(sets.drop("example", "wide"), "set")
         rows = rows.withColumn("label", F.col("set")) if labels is None else (
             rows.join(labels, rows["set"] == labels["node"], "left").withColumn("label", F.coalesce("component", "set"))
@@ -383,9 +409,9 @@ def near_duplicate_documents(
             rows.select("point", "set", "size", "bits", "label")
             .repartition("point")
             .sortWithinPartitions("point", "size", "set")
-            .mapInArrow(_candidates(percent, every), "set long, hub long")
+            .mapInArrow(_candidates(percent, choice), "set long, hub long")
         )
-        met = met.distinct() if every else met.groupBy("set").agg(F.min("hub").alias("hub"))
+        met = met.groupBy("set").agg(F.min("hub").alias("hub")) if choice == "same" else met.distinct()
         own = sets.select("set", F.col("wide").alias("wide_a"), F.col("size").alias("size_a"))
         other = sets.select(F.col("set").alias("hub"), F.col("wide").alias("wide_b"), F.col("size").alias("size_b"))
         compared = met.join(own, "set").join(other, "hub").select("set", "hub", "wide_a", "wide_b", "size_a", "size_b")
@@ -406,9 +432,11 @@ def near_duplicate_documents(
         )
         return stage(compared.mapInArrow(_verify(words, percent), "a long, b long"), "similar-sets")
 
-    found = links(None, every=False)
-    # What the first links leave apart is compared in full.
-    found = found.unionByName(links(connected_components(found), every=True))
+    # Large families of near copies grow together by a few links a set.
+    found = links(None, "same")
+    found = found.unionByName(links(connected_components(found), "other"))
+    # What these links leave apart is compared in full.
+    found = found.unionByName(links(connected_components(found), "every"))
     components = connected_components(found)
     grouped = profiles.join(components, profiles["set"] == components["node"], "left").withColumn(
         "group", F.coalesce("component", "set")

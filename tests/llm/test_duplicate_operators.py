@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shift_analytics.llm import embedding_duplicates, jaccard_join, line_duplicates, repeated_bytes
@@ -55,6 +56,23 @@ def test_components_of_a_long_path(spark):
     assert found == {**dict.fromkeys(range(200), 0), 500: 500, 501: 500}
 
 
+@pytest.mark.parametrize("choice", ["same", "other"])
+def test_near_copies_that_meet_get_one_hub_each(choice):
+    n = 3000
+    copies = pa.table(
+        {
+            "point": np.repeat([5, 9], n),
+            "set": np.tile(np.arange(n), 2),
+            "size": np.full(2 * n, 60),
+            "bits": [b"\x0f" * 8 * jaccard_join.BITMAP_WORDS] * (2 * n),
+            "label": np.tile(np.arange(n), 2),
+        }
+    )
+    found = pa.Table.from_batches(jaccard_join._candidates(85, choice)(iter(copies.to_batches())))
+    assert set(found["set"].to_pylist()) | set(found["hub"].to_pylist()) == set(range(n))
+    assert len(found) <= 2 * (n - 1)
+
+
 @pytest.mark.parametrize("words, percent", [(4, 85), (5, 80)])
 def test_jaccard_components(documents, copied_texts, words, percent):
     sets = []
