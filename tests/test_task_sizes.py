@@ -34,3 +34,17 @@ def test_unused_columns_are_not_shuffled(spark, small_dir, monkeypatch, job):
     plan = getattr(file_reports, job)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     read = plan.split("Relation")[0]
     assert "location" not in read and "received_at" not in read
+
+
+def test_a_partition_gets_about_a_megabyte_of_a_large_table(spark, tmp_path):
+    spark.range(1_000_000).selectExpr("xxhash64(id) AS id").write.parquet(str(tmp_path / "numbers.parquet"))
+    before = spark.conf.get(PARTITIONS, None)
+    spark.conf.unset(PARTITIONS)
+    try:
+        tables.read_table(spark, str(tmp_path), "numbers")
+        assert int(spark.conf.get(PARTITIONS, None) or 0) >= 7
+    finally:
+        if before is not None:
+            spark.conf.set(PARTITIONS, before)
+        else:
+            spark.conf.unset(PARTITIONS)
