@@ -155,18 +155,38 @@ def digests(data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> list[st
     return [base64.b64encode(packed[a:b].tobytes()).decode() for a, b in zip(filters[:-1], filters[1:])]
 
 
+def _digest_column(texts: pa.Array, ranks: np.ndarray) -> list[str]:
+    return [d for _, _, data, offsets in chunks(texts, CHUNK_BYTES) for d in digests(data, offsets, ranks)]
+
+
 def fingerprint(ranks: np.ndarray) -> Callable[[Column | str], Column]:
     """A function that gives a text column's fingerprints with these :func:`rarity_ranks`; null is read as empty."""
 
     @F.pandas_udf(T.StringType())
     def digest(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.large_string(), from_pandas=True)
-        found = [d for _, _, data, offsets in chunks(column, CHUNK_BYTES) for d in digests(data, offsets, ranks)]
+        found = _digest_column(pa.array(texts, pa.large_string(), from_pandas=True), ranks)
         return pd.Series(found, texts.index, dtype=object)
 
     return digest
 
 
+def compared_fingerprints(ranks: np.ndarray) -> Callable[..., Column]:
+    """A function of several text columns: their ``fingerprints``, and the ``likeness`` of the first to each other one.
+
+    The same as :func:`fingerprint` and :func:`likeness`, but one Python worker does both for a
+    task, and a text that comes again within a batch is read once.
+    """
+
+    @F.pandas_udf("fingerprints array<string>, likeness array<double>")
+    def compare(*columns: pd.Series) -> pd.DataFrame:
+        texts = pa.array(pd.concat(columns), pa.large_string(), from_pandas=True).dictionary_encode("encode")
+        found = np.array(_digest_column(texts.dictionary, ranks), object)[texts.indices.to_numpy()]
+        rows = found.reshape(len(columns), -1).T.tolist()
+        return pd.DataFrame({"fingerprints": rows, "likeness": [[_likeness(row[0], x) for x in row[1:]] for row in rows]})
+
+    return compare
+
+
 def _likeness(a: str, b: str) -> float:
     if a == b or not a or not b:
         return float(a == b)

@@ -63,3 +63,17 @@ def test_no_documents(spark):
     empty = spark.createDataFrame([], "text string")
     assert set(f.rarity_ranks(empty).tolist()) == {f.LEVELS}
     assert empty.select(f.fingerprint(f.rarity_ranks(empty))("text")).collect() == []
+
+
+def test_compared_in_one_pass(spark):
+    made = random.Random(4)
+    rows = [(sentences(made, n), sentences(made, m)) for n, m in ((300, 300), (0, 20), (20, 0), (3, 3))]
+    rows += [(a, a[: len(a) // 2]) for a, _ in rows] + [(None, "tiny"), ("tiny", None), (None, None)]
+    texts = spark.createDataFrame(rows, "text string, other string")
+    ranks = f.rarity_ranks(texts)
+    both = texts.select("*", f.compared_fingerprints(ranks)("text", "other", "text").alias("made"))
+    # One Python worker for each task, not one for the fingerprints and another for the likeness.
+    assert both._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    one = both.select("made", f.fingerprint(ranks)("text").alias("a"), f.fingerprint(ranks)("other").alias("b"))
+    for r in one.withColumn("p", f.likeness("a", "b")).collect():
+        assert (r.made.fingerprints, r.made.likeness) == ([r.a, r.b, r.a], [r.p, 1.0])
