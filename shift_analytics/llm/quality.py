@@ -16,11 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shift_analytics.llm.staging import bound_batches
 from shift_analytics.llm.textbytes import PrefixHashes, chunks, mix, word_bounds
 
 #: Labelled documents that the classifier is fitted on, at most; all are scored.
 TRAINING_ROWS = 20_000
 ACCEPTED_SCORE = 0.3
+#: Bytes of texts measured together; the arrays of a step take many times as much.
+MEASURED_BYTES = 500_000
 
 STATISTICS = (
     "log_words",
@@ -103,11 +106,12 @@ def with_statistics(documents: DataFrame) -> DataFrame:
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [text_statistics(data, offsets) for _, _, data, offsets in chunks(batch.column(at))]
+            rows = [text_statistics(data, offsets) for _, _, data, offsets in chunks(batch.column(at), MEASURED_BYTES)]
             table = np.concatenate([np.zeros((0, len(STATISTICS))), *rows])
             stats = pa.StructArray.from_arrays([pa.array(c) for c in table.T], list(STATISTICS))
             yield pa.RecordBatch.from_arrays([*batch.columns, stats], [*batch.schema.names, STATS])
 
+    bound_batches(documents.sparkSession)
     return documents.mapInArrow(measure, T.StructType([*documents.schema, T.StructField(STATS, kind)]))
 
 

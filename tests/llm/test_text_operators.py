@@ -89,6 +89,14 @@ def test_tokenize_keeps_other_columns(documents):
     assert bytes(rows[0].decoded) == b"a b" and rows[0].items == "y" and rows[1].token_ids == []
 
 
+def test_statistics_are_measured_in_small_portions(spark):
+    size = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(size)
+    quality.with_statistics(spark.createDataFrame([(1, "a text")], "doc_id long, text string"))
+    assert spark.conf.get(size) == "8m"
+    assert quality.MEASURED_BYTES <= 500_000
+
+
 def test_quality_rules_on_held_out_rows(spark):
     good = [f"The {WORDS[i % 60]} and {WORDS[i % 7]} went on, as {WORDS[i % 11]} said." for i in range(300)]
     bad = [f"{WORDS[i % 60]}$$$ " * 12 for i in range(300)]
