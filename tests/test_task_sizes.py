@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shift_analytics.plans import file_reports
+from shift_analytics.plans.wide_reports import with_shift_start
 from shift_analytics.sources import tables
 
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -48,3 +50,17 @@ def test_a_partition_gets_about_a_megabyte_of_a_large_table(spark, tmp_path):
             spark.conf.set(PARTITIONS, before)
         else:
             spark.conf.unset(PARTITIONS)
+
+
+def test_the_shifts_of_one_login_are_found_in_many_tasks(spark):
+    movements = spark.range(500).selectExpr("'N' AS site", "'robot' AS username", "timestamp_ntz'2025-03-03' + make_dt_interval(0, 2 * id) AS ts")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = with_shift_start(movements).select("shift_start", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert len(found) == 500 and len({r.shift_start for r in found}) == 1 and len({r.task for r in found}) > 1
